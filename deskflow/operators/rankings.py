@@ -192,14 +192,6 @@ FROM q LEFT JOIN users u ON u.id = q.user_id LEFT JOIN tickets tk ON tk.id = q.t
 """
 
 
-def audit_trail(t, audit_log: DataFrame, k: int = 500) -> DataFrame:
-    """The k newest audit rows with the acting user's name and username."""
-    top = top_k(audit_log, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], k)
-    out = top.join(names(t, "user_id", "user_name", {"username": "username"}), "user_id", "left")
-    return out.select(F.col("pos").cast("int"), F.col("id").alias("audit_id"), "user_id", "user_name",
-                      "username", "action", "detail", "ip", "created_at")
-
-
 def project_portfolio(t, status: str | None = None, text: str | None = None) -> DataFrame:
     """Filtered projects with names and task counts, Ongoing first."""
     projects = filter_projects(t["projects"], status, text)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
@@ -66,3 +69,9 @@ def _counter():
 
 
 _COUNTER = _counter()
+
+
+def run_on_executors(module_name: str) -> None:
+    """Pickle ``module_name``'s functions by value when shipping them to
+    Python workers, so executors need no installed copy of this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
