@@ -53,5 +53,7 @@ def export_tickets_csv(t, path: str) -> DataFrame:
 def read_export(spark, path: str) -> DataFrame:
     """Parse an export back: every field as text, in file order."""
     schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
-    options = dict(CSV_OPTIONS, emptyValue="", multiLine="true")
+    # An unquoted empty field is null and a quoted "" the empty string; the
+    # parser reports the former as the null marker, so it must differ from "".
+    options = dict(CSV_OPTIONS, emptyValue="", nullValue="\u0000", multiLine="true")
     return spark.read.schema(schema).options(**options).csv(path)
