@@ -81,3 +81,39 @@ def test_incomplete_snapshot_is_refused(spark, sf001):
         raise AssertionError("an unmarked snapshot must be refused")
     except FileNotFoundError:
         pass
+
+
+def test_ingest_rules(spark, sf001):
+    import datetime as dt
+
+    from deskflow.sources import attachments as att
+
+    t = read_tables(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="deskflow-upload-")
+    # Made-up uploaded files.
+    for name, size in (("a.txt", 10), ("b.png", 20), ("big.pdf", 10 * 1024 * 1024 + 1), ("c.exe", 5)):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"x" * size)
+    for i in range(6):
+        with open(os.path.join(folder, f"many{i}.txt"), "wb") as f:
+            f.write(b"y")
+    files = spark.read.format("binaryFile").load(folder)
+    ticket = t["tickets"].select("id", "requester_id").orderBy("id").first()
+    ts = dt.datetime(2026, 3, 1, 12, 0, 0)
+    p = lambda n: "file:" + os.path.join(folder, n)
+    rows = [(1, 1, ts, ticket.requester_id, ticket.id, p("a.txt"), "a report (1).txt", "text/plain"),
+            (1, 2, ts, ticket.requester_id, ticket.id, p("b.png"), "b.png", "image/png"),
+            (2, 3, ts, ticket.requester_id, ticket.id, p("big.pdf"), "big.pdf", "application/pdf"),
+            (2, 4, ts, ticket.requester_id, ticket.id, p("a.txt"), "a.txt", "text/plain"),
+            (3, 5, ts, ticket.requester_id, ticket.id, p("c.exe"), "c.exe", "application/x-msdownload")]
+    rows += [(4, 10 + i, ts, ticket.requester_id, ticket.id, p(f"many{i}.txt"), f"m{i}.txt", "text/plain")
+             for i in range(6)]
+    manifest = spark.createDataFrame(rows, "upload_id long, seq long, ts timestamp_ntz, actor_id long, ticket_id long, "
+                                           "path string, original_name string, mime_type string")
+    res = att.ingest_attachments(t, manifest, files)
+    stored = res.attachments.collect()
+    assert sorted(r.original_name for r in stored) == ["a report (1).txt", "b.png"]
+    assert any(r.stored_name.endswith("-a_report__1_.txt") for r in stored)
+    rejected = {r.upload_id for r in res.rejects.collect()}
+    assert rejected == {2, 3, 4}
+    assert [r.detail for r in res.activity.collect()] == ["2 file(s) uploaded"]
