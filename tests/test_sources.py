@@ -75,7 +75,7 @@ def test_snapshot_and_restore(spark, sf001):
 def test_incomplete_snapshot_is_refused(spark, sf001):
     t = read_tables(spark, sf001)
     root = tempfile.mkdtemp(prefix="deskflow-snap-")
-    t["roles"].write.parquet(os.path.join(root, "half", "roles"))
+    t["roles"].write.parquet(os.path.join(root, "half", "roles.parquet"))
     try:
         snapshot.restore_tables(spark, root, "half")
         raise AssertionError("an unmarked snapshot must be refused")
