@@ -2,9 +2,9 @@
 
 A ``row_number`` window over a whole group runs that group in one task. A
 requester, project or ticket may own a third of all rows, so full orderings
-use a range-partitioned sort instead: the sort splits a large group across
-many partitions, and each row's position is its offset inside its partition
-plus the sizes of the group's earlier partitions.  Top-k per group keeps the
+use range partitioning instead: it splits a large group across many
+partitions, and each row's position is its offset inside its partition plus
+the sizes of the group's earlier partitions.  Top-k per group keeps the
 window form, because Spark plans ``row_number() <= k`` as a partial limit
 before the shuffle (``WindowGroupLimit``), so no task sees more than k rows of
 a group from each input partition.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from deskflow.session import reliable_checkpoint
 
+
 _PID, _LOCAL = "__ord_pid", "__ord_local"
 
 # Above this many rows the "all" side of a pairing is not broadcast.
@@ -32,18 +33,23 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 
 
 def ordinal(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
-            name: str = "pos") -> DataFrame:
+            name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``partition_by``.
 
-    ``order`` must be a total order (end it with a unique column), so the
-    numbering is deterministic.  The sorted, tagged rows are checkpointed once
-    so that both uses below see the same partitioning after a retry.
+    ``order`` must be a total order (end it with a unique column).  Rows are
+    range-partitioned on ``(partition_by, order)`` into an explicit number of
+    partitions and sorted within each; a row's position is its offset in its
+    partition plus the rows of its group in earlier partitions.  Range bounds
+    come from sampling, which depends on upstream row order, so the tagged
+    rows are checkpointed once and both the per-partition counts and the
+    numbering read that one copy (also after a lost executor).
     """
     group = list(partition_by)
-    ordered = df.orderBy(*(_cols(group) + list(order)))
-    tagged = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
+    keys = _cols(group) + list(order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
+        _PID, F.spark_partition_id()).withColumn(
+        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     tagged = reliable_checkpoint(tagged)
     summary = tagged.groupBy(*group, _PID).agg(
         F.count(F.lit(1)).alias("__ord_n"), F.min(_LOCAL).alias("__ord_first")
