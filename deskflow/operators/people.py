@@ -51,3 +51,14 @@ def names(t, id_alias: str, name_alias: str, extra: dict[str, str] | None = None
     for src, alias in (extra or {}).items():
         cols.append(F.col(src).alias(alias))
     return t["users"].select(*cols)
+
+
+def add_names_to_few(t, few: DataFrame, id_col: str, name_alias: str,
+                     extra: dict[str, str] | None = None) -> DataFrame:
+    """Look up user names for a result already cut to a few rows (a top-k).
+
+    The few rows are broadcast and the users stream past them (a right outer
+    join built on the small side), so the users table is never shuffled for
+    a handful of lookups.  Rows without a matching user keep null names.
+    """
+    return names(t, id_col, name_alias, extra).join(F.broadcast(few), id_col, "right")

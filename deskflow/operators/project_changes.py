@@ -92,7 +92,7 @@ def create_projects(t, requests: DataFrame) -> ChangeResult:
         _or_null(F.col("remarks")).alias("remarks"),
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
     )
-    created = _next_ids(t["projects"], rows, [F.col("seq").asc()])
+    created = _next_ids(t["projects"], rows)
     cols = t["projects"].columns
     return ChangeResult(t["projects"].unionByName(created.select(*cols)), created.select("seq", *cols),
                         judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
@@ -196,7 +196,7 @@ def apply_task_changes(t, changes: DataFrame) -> TaskChangeResult:
         F.coalesce(_or_null(F.col("status")), F.lit("Pending")).alias("status"),
         _or_null(F.col("due_date")).try_cast("date").alias("due_date"),
         F.lit(None).cast("timestamp_ntz").alias("completed_at"), F.col("ts").alias("created_at"))
-    created = _next_ids(tasks, creates, [F.col("seq").asc()]).drop("seq")
+    created = _next_ids(tasks, creates).drop("seq")
     is_edit = F.col("kind") == "edit"
     sets_status = F.col("kind").isin("edit", "status")
     new_status = F.when(is_edit, F.coalesce(_or_null(F.col("status")), F.lit("Pending"))).otherwise(F.col("status"))
@@ -249,7 +249,7 @@ def append_task_comments(t, comments: DataFrame) -> DataFrame:
     rows = ok.select("seq", "task_id", "project_id", F.col("actor_id").alias("user_id"),
                      js_trim(F.col("comment")).alias("comment"), F.col("ts").alias("created_at"))
     existing = c.sparkSession.createDataFrame([], "id bigint")
-    return _next_ids(existing, rows, [F.col("seq").asc()]).select(
+    return _next_ids(existing, rows).select(
         "id", "seq", "task_id", "project_id", "user_id", "comment", "created_at")
 
 
@@ -287,7 +287,7 @@ def apply_member_changes(t, changes: DataFrame) -> ChangeResult:
         F.col("__exists").isNull() | (F.col("__removed_at").isNotNull() & (F.col("seq") > F.col("__removed_at"))))
     first = cand.groupBy("project_id", "user_id").agg(F.min_by("role_in_project", "seq").alias("role_in_project"),
                                                        F.min("seq").alias("seq"))
-    added = _next_ids(members, first, [F.col("seq").asc()]).select("id", "project_id", "user_id", "role_in_project")
+    added = _next_ids(members, first).select("id", "project_id", "user_id", "role_in_project")
     table = kept.unionByName(added)
     return ChangeResult(table, added, judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
 
@@ -405,7 +405,7 @@ def apply_user_changes(t, changes: DataFrame) -> ChangeResult:
         _or_null(F.col("email")).alias("email"), F.col("role_id").try_cast("bigint").alias("role_id"),
         _or_null(F.col("department_id")).try_cast("bigint").alias("department_id"),
         F.lit(True).alias("is_active"), F.col("ts").alias("created_at"))
-    created = _next_ids(users, creates, [F.col("seq").asc()])
+    created = _next_ids(users, creates)
     is_update = F.col("kind") == "update"
     per_user = ok.filter(F.col("kind").isin("update", "delete")).groupBy("user_id").agg(
         _last(js_trim(F.col("full_name")), is_update & ~_blank(F.col("full_name"))).alias("n_full_name"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.dates import as_of_literal, elapsed_days
 from deskflow.functions.ordering import ordinal, pair_all, top_k, top_k_per_group
 from deskflow.operators.filters import filter_projects, filter_tickets, search_tickets
-from deskflow.operators.people import names, staff_users, viewer_profiles
+from deskflow.operators.people import add_names_to_few, names, staff_users, viewer_profiles
 from deskflow.operators.reports import count_if
 from deskflow.operators.views import category_names, department_names, with_ticket_names
 from deskflow.vocab import NOT_LIVE, PRIORITY_RANK, RESOLVED_OR_ENDED
@@ -131,8 +131,8 @@ def triage_queue(t, k: int = 15) -> DataFrame:
         "__rank", _rank("priority", PRIORITY_RANK, None))
     top = top_k(live, [F.col("__rank").asc_nulls_first(), F.col("created_at").desc_nulls_last(),
                        F.col("id").desc()], k)
-    out = top.join(names(t, "requester_id", "requester_name"), "requester_id", "left").join(
-        names(t, "assigned_to", "assignee_name"), "assigned_to", "left")
+    out = add_names_to_few(t, add_names_to_few(t, top, "requester_id", "requester_name"),
+                           "assigned_to", "assignee_name")
     return out.select(F.col("pos").cast("int"), F.col("id").alias("ticket_id"), "ticket_number", "title",
                       "priority", "status", "created_at", "requester_name", "assignee_name")
 
@@ -154,8 +154,8 @@ def aging_tickets(t, as_of: dt.datetime | str | None = None, k: int = 50) -> Dat
     """The k oldest unresolved tickets with whole days open and a week flag."""
     unresolved = t["tickets"].filter(~F.col("status").isin(*RESOLVED_OR_ENDED))
     top = top_k(unresolved, [F.col("created_at").asc_nulls_first(), F.col("id").asc()], k)
-    out = top.join(names(t, "requester_id", "requester_name"), "requester_id", "left").join(
-        names(t, "assigned_to", "assignee_name"), "assigned_to", "left")
+    out = add_names_to_few(t, add_names_to_few(t, top, "requester_id", "requester_name"),
+                           "assigned_to", "assignee_name")
     age = elapsed_days(F.col("created_at"), as_of_literal(as_of))
     return out.select(F.col("pos").cast("int"), F.col("id").alias("ticket_id"), "ticket_number", "title",
                       "status", "requester_name", "assignee_name", age.alias("age_days"),
@@ -178,7 +178,8 @@ def recent_activity(t, k: int = 12) -> DataFrame:
     """The k newest activity rows with actor name, ticket number and title."""
     top = top_k(t["ticket_activity_log"], [F.col("created_at").desc_nulls_last(), F.col("id").desc()], k)
     tickets = t["tickets"].select(F.col("id").alias("ticket_id"), "ticket_number", "title")
-    out = top.join(names(t, "user_id", "actor_name"), "user_id", "left").join(tickets, "ticket_id", "left")
+    with_actor = add_names_to_few(t, top, "user_id", "actor_name")
+    out = tickets.join(F.broadcast(with_actor), "ticket_id", "right")
     return out.select(F.col("pos").cast("int"), F.col("id").alias("activity_id"), "action", "detail",
                       "created_at", "actor_name", "ticket_number", "title")
 

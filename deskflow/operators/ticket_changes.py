@@ -18,17 +18,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from deskflow.functions.ordering import ordinal
 from deskflow.functions.text import is_blank, js_trim
 from deskflow.operators.numbering import assign_ticket_numbers, fan_out_notifications
 from deskflow.operators.people import role_names
-from deskflow.session import reliable_checkpoint
-from deskflow.vocab import PRIORITIES, STAFF_ROLES, TICKET_STATUSES
+from deskflow.vocab import PRIORITIES, STAFF_ROLES
 
 
 def distinct_commands(commands: DataFrame, *kinds: str) -> DataFrame:
@@ -60,12 +56,16 @@ def _with_actor(commands: DataFrame, t) -> DataFrame:
         "actor_is_staff", F.coalesce(F.col("actor_is_staff"), F.lit(False)))
 
 
-def _next_ids(existing: DataFrame, rows: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
-    """Give ``rows`` new ids above every existing id, in ``order``."""
-    high = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__high"))
-    numbered = ordinal(rows, order, name="__n").withColumn("__one", F.lit(1))
-    return numbered.join(F.broadcast(high.withColumn("__one", F.lit(1))), "__one", "inner").withColumn(
-        id_col, (F.col("__high") + F.col("__n")).cast("bigint")).drop("__high", "__n", "__one")
+def _next_ids(existing: DataFrame, rows: DataFrame, key: str = "seq", id_col: str = "id") -> DataFrame:
+    """Give ``rows`` new ids above every existing id: the existing maximum
+    plus the row's unique, positive ``key`` (the request's ``seq``).
+
+    Ids stay unique and deterministic, and the only global step is a
+    one-row maximum; they are not gap-free, which nothing requires.
+    """
+    high = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__high")).withColumn("__one", F.lit(1))
+    return rows.withColumn("__one", F.lit(1)).join(F.broadcast(high), "__one", "inner").withColumn(
+        id_col, (F.col("__high") + F.col(key)).cast("bigint")).drop("__high", "__one")
 
 
 def _payload(field: str) -> Column:
@@ -118,12 +118,10 @@ def intake_tickets(t, commands: DataFrame, prefix: str = "TKT") -> IntakeResult:
         F.when(_payload("priority").isin(*PRIORITIES), _payload("priority")).otherwise("Medium").alias("priority"),
         _blank_to_null(_payload("due_date")).try_cast("date").alias("due_date"),
     )
-    ok = reliable_checkpoint(ok)
     numbers = assign_ticket_numbers(t["tickets"], ok.select("seq", "ts"), prefix)
-    with_ids = _next_ids(t["tickets"], ok, [F.col("seq").asc()])
+    with_ids = _next_ids(t["tickets"], ok)
     new = with_ids.join(numbers.select("seq", "ticket_number"), "seq", "inner").withColumn(
         "status", F.lit("New")).withColumn("created_at", F.col("ts"))
-    new = reliable_checkpoint(new)
     view = new.select("seq", "id", "ticket_number", "title", "description", "category_id", "department_id",
                       "requester_id", "priority", "status", "due_date", "created_at")
     ticket_rows = new.select(
@@ -174,7 +172,6 @@ def claim_tickets(t, commands: DataFrame) -> ClaimResult:
         F.when(won, F.lit("In Progress")).alias("status"),
         F.when(won, F.col("ts")).alias("updated_at"),
     )
-    result = reliable_checkpoint(result)
     wins = result.filter(F.col("outcome") == "won")
     w = wins.select(F.col("ticket_id").alias("id"), F.col("assigned_to").alias("__a"), F.col("updated_at").alias("__u"))
     new_tickets = t["tickets"].join(w, "id", "left").withColumn(
@@ -290,8 +287,7 @@ def append_comments(t, commands: DataFrame) -> CommentResult:
         (F.coalesce(_payload("is_internal") == "1", F.lit(False)) & F.col("actor_is_staff")).alias("is_internal"),
         F.col("ts").alias("created_at"),
     )
-    rows = reliable_checkpoint(rows)
-    with_ids = _next_ids(t["ticket_comments"], rows, [F.col("seq").asc()])
+    with_ids = _next_ids(t["ticket_comments"], rows)
     comment_rows = with_ids.select("id", "ticket_id", "user_id", "body", "is_internal", "created_at")
     ticket_updates = rows.groupBy("ticket_id").agg(F.max_by("created_at", "seq").alias("updated_at"))
     activity = rows.select("ticket_id", "user_id", F.lit("comment").alias("action"),

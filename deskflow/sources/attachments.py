@@ -5,9 +5,10 @@ upload manifest ``(upload_id, seq, ts, actor_id, ticket_id, path,
 original_name, mime_type)``.  An upload holds at most five files of at most
 10 MiB each, of the accepted types; one bad file fails its whole upload,
 decided by a window over the upload's files.  Stored names are
-``<millis>-<nonce>-<safe name>`` where the nonce is the file's manifest
-position (deterministic, unlike a random number) and characters outside
-``[a-zA-Z0-9._-]`` become ``_``.
+``<millis>-<nonce>-<safe name>`` where the nonce is the file's new id
+(deterministic, unlike a random number) and characters outside
+``[a-zA-Z0-9._-]`` become ``_``.  Each manifest row (one file) has its own
+``seq``.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def ingest_attachments(t, manifest: DataFrame, files: DataFrame, existing: DataF
     else:
         judged = judged.filter(F.col("reason").isNotNull())
     base = existing if existing is not None else ok.sparkSession.createDataFrame([], "id bigint")
-    rows = _next_ids(base, ok, [F.col("seq").asc(), F.col("path").asc()])
+    rows = _next_ids(base, ok)
     millis = (F.unix_micros(F.col("ts").cast("timestamp")) / 1000).cast("bigint")
     safe = F.regexp_replace(F.col("original_name"), "[^a-zA-Z0-9._-]", "_")
     attachments = rows.select(
