@@ -176,8 +176,12 @@ def apply_task_changes(t, changes: DataFrame) -> TaskChangeResult:
     perms = project_permissions(t, ch.select(F.col("actor_id").alias("user_id"), "project_id", "task_id"))
     tasks = t["project_tasks"]
     task_home = tasks.select(F.col("id").alias("task_id"), F.col("project_id").alias("__home"))
-    j = ch.join(perms.withColumnRenamed("user_id", "actor_id"), ["actor_id", "project_id", "task_id"], "left") \
-        .join(task_home, "task_id", "left")
+    p = perms.select(F.col("user_id").alias("__u"), F.col("project_id").alias("__p"), F.col("task_id").alias("__t"),
+                     "can_edit", "can_change_task")
+    # A create names no task, so the task id is matched null-safely.
+    on = ((F.col("actor_id") == F.col("__u")) & (F.col("project_id") == F.col("__p"))
+          & F.col("task_id").eqNullSafe(F.col("__t")))
+    j = ch.join(p, on, "left").drop("__u", "__p", "__t").join(task_home, "task_id", "left")
     needs_edit = F.col("kind").isin("create", "edit", "delete")
     reason = (
         F.when(~F.col("kind").isin("create", "edit", "status", "delete"), "unknown kind")
@@ -365,6 +369,66 @@ def apply_dimension_changes(t, deletes: DataFrame) -> DimensionResult:
     return DimensionResult(tables["departments"], tables["ticket_categories"], results[0].unionByName(results[1]))
 
 
+def apply_dimension_edits(t, table: str, changes: DataFrame) -> ChangeResult:
+    """Admins create and rename departments or categories.
+
+    ``changes(seq, actor_id, kind, id, name, description, is_active)``.
+    Create needs a name (stored trimmed); update sets the name as sent, the
+    description (blank clears it) and, for categories, the active flag
+    (any non-blank value is true).  A name already used by another row, or
+    claimed by an earlier request of the batch, is refused; names are
+    compared exactly, as the unique index does.  New rows take ids above
+    the existing ones.
+    """
+    if table not in ("departments", "ticket_categories"):
+        raise ValueError(f"not a dimension table: {table}")
+    dim = t[table]
+    admins = viewer_profiles(t).filter(F.col("is_admin")).select(
+        F.col("viewer_id").alias("actor_id"), F.lit(True).alias("__admin"))
+    ch = changes.dropDuplicates(["seq"]).join(admins, "actor_id", "left")
+    new_name = F.when(F.col("kind") == "create", js_trim(F.col("name"))).otherwise(F.col("name"))
+    ch = ch.withColumn("__name", new_name)
+    known = dim.select(F.col("id").alias("__known_id"))
+    ch = ch.join(known, F.col("id") == F.col("__known_id"), "left")
+    taken = dim.groupBy(F.col("name").alias("__name")).agg(
+        F.count(F.lit(1)).alias("__holders"), F.min("id").alias("__holder"))
+    ch = ch.join(taken, "__name", "left")
+    first = ch.groupBy("__name").agg(F.min("seq").alias("__first"))
+    ch = ch.join(first, "__name", "left")
+    reason = (
+        F.when(F.col("__admin").isNull(), "not admin")
+        .when(~F.col("kind").isin("create", "update"), "unknown kind")
+        .when((F.col("kind") == "create") & _blank(F.col("name")), "name required")
+        .when((F.col("kind") == "update") & F.col("__known_id").isNull(), "unknown id")
+        .when(F.col("__name").isNull(), "name required")
+        .when((F.col("__holders") > 1)
+              | (F.col("__holder").isNotNull() & ~F.coalesce(F.col("__holder") == F.col("id"), F.lit(False))),
+              "name taken")
+        .when(F.col("seq") != F.col("__first"), "name taken")
+    )
+    judged = ch.withColumn("reason", reason)
+    ok = judged.filter(F.col("reason").isNull())
+    extra = {}
+    if table == "ticket_categories":
+        extra["is_active"] = ~_blank(F.col("is_active"))
+    creates = ok.filter(F.col("kind") == "create").select(
+        "seq", F.col("__name").alias("name"), _or_null(F.col("description")).alias("description"),
+        *[F.lit(True).alias(k) for k in extra],
+        *([F.lit(None).cast("timestamp_ntz").alias("created_at")] if "created_at" in dim.columns else []))
+    created = _next_ids(dim, creates).drop("seq")
+    last = ok.filter(F.col("kind") == "update").groupBy("id").agg(
+        _last(F.col("__name")).alias("__n"), _last(_or_null(F.col("description"))).alias("__d"),
+        *[_last(v).alias(f"__{k}") for k, v in extra.items()])
+    updated = dim.join(last, "id", "inner").withColumn("name", F.col("__n")).withColumn("description", F.col("__d"))
+    for k in extra:
+        updated = updated.withColumn(k, F.col(f"__{k}"))
+    updated = updated.select(*dim.columns)
+    table_out = dim.join(last.select("id"), "id", "left_anti").unionByName(updated).unionByName(
+        created.select(*dim.columns))
+    return ChangeResult(table_out, updated.unionByName(created.select(*dim.columns)),
+                        judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+
+
 # --- users ---------------------------------------------------------------------
 
 def apply_user_changes(t, changes: DataFrame) -> ChangeResult:
@@ -430,6 +494,20 @@ def apply_user_changes(t, changes: DataFrame) -> ChangeResult:
                         judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
 
 
+def user_change_audit(t, changes: DataFrame, result: ChangeResult) -> DataFrame:
+    """Audit rows for accepted user requests: ``user_create``, ``user_update``
+    and ``user_deactivate``, each with the username as detail."""
+    accepted = changes.dropDuplicates(["seq"]).join(result.rejects.select("seq"), "seq", "left_anti")
+    usernames = t["users"].select(F.col("id").alias("user_id"), F.col("username").alias("__uname"))
+    j = accepted.join(usernames, "user_id", "left")
+    action = (F.when(F.col("kind") == "create", "user_create").when(F.col("kind") == "update", "user_update")
+              .otherwise("user_deactivate"))
+    detail = F.when(F.col("kind") == "create", F.trim(F.col("username"))).otherwise(F.col("__uname"))
+    ip = F.col("ip") if "ip" in changes.columns else F.lit(None).cast("string")
+    return j.select("seq", F.col("actor_id").alias("user_id"), action.alias("action"), detail.alias("detail"),
+                    ip.alias("ip"), F.col("ts").alias("created_at"))
+
+
 # --- keyed merge -------------------------------------------------------------
 
 def upsert(current: DataFrame, changes: DataFrame, keys: list[str], on_conflict: str = "replace",

@@ -123,12 +123,13 @@ ACTIVITY_ITEM = T.StructType([
 ])
 
 
-def ticket_dossiers(t, audience: str = "staff") -> DataFrame:
-    """One nested record per ticket: names, comment thread and activity.
+def ticket_dossiers(t, audience: str = "staff", attachments: DataFrame | None = None) -> DataFrame:
+    """One nested record per ticket: names, comment thread and activity, and
+    with ``attachments`` (the attachment table) their list in id order.
 
     ``requester`` and ``print`` leave internal notes out; ``print`` also has
-    no activity.  Children are grouped per ticket before the join, so each
-    ticket row meets exactly one array per child table.
+    no activity and no attachments.  Children are grouped per ticket before
+    the join, so each ticket row meets exactly one array per child table.
     """
     if audience not in ("staff", "requester", "print"):
         raise ValueError(f"unknown audience {audience!r}")
@@ -158,8 +159,15 @@ def ticket_dossiers(t, audience: str = "staff") -> DataFrame:
             F.struct("activity_id", "actor_name", "action", "detail", "created_at").alias("v"),
         )), asc=False).alias("__a")
     ).select(F.col("ticket_id").alias("id"), F.col("__a.v").alias("activity"))
-    out = out.join(acts, "id", "left")
-    return out.withColumn("activity", F.coalesce(F.col("activity"), empty_a))
+    out = out.join(acts, "id", "left").withColumn("activity", F.coalesce(F.col("activity"), empty_a))
+    if attachments is not None:
+        item = F.struct(F.col("id").alias("attachment_id"), "original_name", "mime_type", "size_bytes", "created_at")
+        files = attachments.groupBy(F.col("ticket_id").alias("__tid")).agg(
+            F.sort_array(F.collect_list(item)).alias("attachments"))
+        out = out.join(files, F.col("id") == F.col("__tid"), "left").drop("__tid")
+        out = out.withColumn("attachments", F.coalesce(
+            F.col("attachments"), F.array().cast(files.schema["attachments"].dataType)))
+    return out
 
 
 def user_directory(t) -> DataFrame:
