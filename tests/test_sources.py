@@ -117,3 +117,10 @@ def test_ingest_rules(spark, sf001):
     rejected = {r.upload_id for r in res.rejects.collect()}
     assert rejected == {2, 3, 4}
     assert [r.detail for r in res.activity.collect()] == ["2 file(s) uploaded"]
+
+
+def test_same_rows_counts_copies(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "id long, v string")
+    b = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "id long, v string")
+    assert snapshot.same_rows(a, a)
+    assert not snapshot.same_rows(a, b)
