@@ -204,11 +204,12 @@ MEMBER_ITEM = T.StructType([
 
 
 def project_details(t) -> DataFrame:
-    """Projects with department and owner names and their member list."""
+    """Projects with department and owner names and their member list
+    (sorted by user id, so the array is the same on every run)."""
     members = t["project_members"].join(
         t["users"].select(F.col("id").alias("user_id"), "full_name", "username"), "user_id", "inner"
     ).groupBy(F.col("project_id").alias("id")).agg(
-        F.collect_list(F.struct("user_id", "full_name", "username", "role_in_project")).alias("members")
+        F.sort_array(F.collect_list(F.struct("user_id", "full_name", "username", "role_in_project"))).alias("members")
     )
     out = (
         t["projects"].join(department_names(t), "department_id", "left")
@@ -252,3 +253,48 @@ def task_details(t, task_comments: DataFrame | None = None) -> DataFrame:
         F.col("id").alias("task_id"), "project_id", "project_name", "title", "status", "due_date",
         "owner_name", "assignee_name", F.size("comments").cast("bigint").alias("comment_count"), "comments",
     )
+
+
+TICKET_DOSSIERS_SQL = """
+WITH c AS (
+  SELECT cm.ticket_id,
+         list({'comment_id': cm.id, 'author_name': u.full_name, 'body': cm.body,
+               'is_internal': cm.is_internal, 'created_at': cm.created_at}
+              ORDER BY cm.created_at ASC NULLS FIRST, cm.id) AS comments
+  FROM ticket_comments cm JOIN users u ON u.id = cm.user_id JOIN roles r ON r.id = u.role_id
+  GROUP BY cm.ticket_id),
+a AS (
+  SELECT al.ticket_id,
+         list({'activity_id': al.id, 'actor_name': COALESCE(u.full_name, 'System'), 'action': al.action,
+               'detail': al.detail, 'created_at': al.created_at}
+              ORDER BY al.created_at DESC NULLS LAST, al.id DESC) AS activity
+  FROM ticket_activity_log al LEFT JOIN users u ON u.id = al.user_id
+  GROUP BY al.ticket_id)
+SELECT tk.id, tk.ticket_number, cat.name AS category_name, d.name AS department_name,
+       rq.full_name AS requester_name, asg.full_name AS assignee_name,
+       CASE WHEN c.comments IS NULL THEN [] ELSE c.comments END AS comments,
+       CASE WHEN a.activity IS NULL THEN [] ELSE a.activity END AS activity
+FROM tickets tk
+LEFT JOIN ticket_categories cat ON cat.id = tk.category_id
+LEFT JOIN departments d ON d.id = tk.department_id
+LEFT JOIN users rq ON rq.id = tk.requester_id
+LEFT JOIN users asg ON asg.id = tk.assigned_to
+LEFT JOIN c ON c.ticket_id = tk.id
+LEFT JOIN a ON a.ticket_id = tk.id
+"""
+
+
+PROJECT_DETAILS_SQL = """
+WITH m AS (
+  SELECT pm.project_id,
+         list({'user_id': pm.user_id, 'full_name': u.full_name, 'username': u.username,
+               'role_in_project': pm.role_in_project}
+              ORDER BY pm.user_id NULLS FIRST, u.full_name NULLS FIRST, u.username NULLS FIRST,
+                       pm.role_in_project NULLS FIRST) AS members
+  FROM project_members pm JOIN users u ON u.id = pm.user_id
+  GROUP BY pm.project_id)
+SELECT p.id, p.name, p.status, p.progress, d.name AS department_name, o.full_name AS owner_name,
+       CASE WHEN m.members IS NULL THEN [] ELSE m.members END AS members
+FROM projects p LEFT JOIN departments d ON d.id = p.department_id
+LEFT JOIN users o ON o.id = p.owner_id LEFT JOIN m ON m.project_id = p.id
+"""

@@ -17,6 +17,8 @@ CASES = [
     ("comment_threads", views.COMMENT_THREADS_SQL),
     ("ticket_timelines", views.TICKET_TIMELINES_SQL),
     ("user_directory", views.USER_DIRECTORY_SQL),
+    ("ticket_dossiers", views.TICKET_DOSSIERS_SQL),
+    ("project_details", views.PROJECT_DETAILS_SQL),
     ("staff_directory", views.STAFF_DIRECTORY_SQL),
     ("recent_tickets", rankings.RECENT_TICKETS_SQL),
     ("notification_inbox", rankings.NOTIFICATION_INBOX_SQL),
