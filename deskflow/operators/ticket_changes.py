@@ -344,3 +344,35 @@ j AS (SELECT n.*, (COALESCE(n.created_at <= i.m, FALSE) OR COALESCE(n.created_at
       LEFT JOIN v ON v.actor_id = n.user_id AND v.ticket_id = n.ticket_id)
 SELECT id, user_id, ticket_id, (is_read OR cov) AS is_read, (NOT is_read AND cov) AS newly_read FROM j
 """
+
+# JavaScript's trim set as a DuckDB (RE2) character class, for the SQL checks.
+SQL_TRIM = r"[\t\n\x0B\f\r \xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+
+
+INTAKE_TICKETS_SQL = """
+WITH s AS (SELECT DISTINCT ON (seq) * FROM ticket_commands WHERE kind = 'submit'),
+ok AS (SELECT s.*, u.department_id AS actor_department_id
+       FROM s JOIN users u ON u.id = s.actor_id AND u.is_active
+       WHERE COALESCE(s.payload.title, '') <> '' AND COALESCE(s.payload.description, '') <> ''),
+y AS (SELECT seq, CAST(year(ts) AS INTEGER) AS year FROM ok),
+b AS (SELECT yy.year, COUNT(tk.id) AS base FROM (SELECT DISTINCT year FROM y) yy
+      LEFT JOIN tickets tk ON starts_with(translate(tk.ticket_number, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                    'abcdefghijklmnopqrstuvwxyz'), 'tkt-' || CAST(yy.year AS VARCHAR) || '-')
+      GROUP BY yy.year),
+n AS (SELECT y.seq, y.year, b.base + ROW_NUMBER() OVER (PARTITION BY y.year ORDER BY y.seq) AS n
+      FROM y JOIN b ON b.year = y.year),
+hi AS (SELECT COALESCE(MAX(id), 0) AS h FROM tickets)
+SELECT ok.seq, CAST(hi.h + ok.seq AS BIGINT) AS id,
+       'TKT-' || CAST(n.year AS VARCHAR) || '-' || lpad(CAST(n.n AS VARCHAR), CAST(greatest(5, length(CAST(n.n AS VARCHAR))) AS INTEGER), '0') AS ticket_number,
+       regexp_replace(ok.payload.title, '^{trim}+|{trim}+$', '', 'g') AS title,
+       regexp_replace(ok.payload.description, '^{trim}+|{trim}+$', '', 'g') AS description,
+       TRY_CAST(NULLIF(ok.payload.category_id, '') AS BIGINT) AS category_id,
+       CASE WHEN COALESCE(ok.payload.department_id, '') = '' THEN ok.actor_department_id
+            ELSE TRY_CAST(ok.payload.department_id AS BIGINT) END AS department_id,
+       ok.actor_id AS requester_id,
+       CASE WHEN ok.payload.priority IN ('Low','Medium','High','Urgent') THEN ok.payload.priority ELSE 'Medium' END AS priority,
+       'New' AS status,
+       TRY_CAST(NULLIF(ok.payload.due_date, '') AS DATE) AS due_date,
+       ok.ts AS created_at
+FROM ok JOIN n ON n.seq = ok.seq, hi
+""".format(trim=SQL_TRIM)

@@ -298,3 +298,13 @@ SELECT p.id, p.name, p.status, p.progress, d.name AS department_name, o.full_nam
 FROM projects p LEFT JOIN departments d ON d.id = p.department_id
 LEFT JOIN users o ON o.id = p.owner_id LEFT JOIN m ON m.project_id = p.id
 """
+
+
+# With no task comment table every task has an empty comment list.
+TASK_DETAILS_SQL = """
+SELECT pt.id AS task_id, pt.project_id, p.name AS project_name, pt.title, pt.status, pt.due_date,
+       o.full_name AS owner_name, a.full_name AS assignee_name, CAST(0 AS BIGINT) AS comment_count,
+       CAST([] AS STRUCT(comment_id BIGINT, author_name VARCHAR, "comment" VARCHAR, created_at TIMESTAMP)[]) AS comments
+FROM project_tasks pt LEFT JOIN projects p ON p.id = pt.project_id
+LEFT JOIN users o ON o.id = p.owner_id LEFT JOIN users a ON a.id = pt.assigned_to
+"""

@@ -57,3 +57,17 @@ def read_export(spark, path: str) -> DataFrame:
     # parser reports the former as the null marker, so it must differ from "".
     options = dict(CSV_OPTIONS, emptyValue="", nullValue="\u0000", multiLine="true")
     return spark.read.schema(schema).options(**options).csv(path)
+
+
+EXPORT_ROWS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY tk.created_at DESC NULLS LAST, tk.id DESC) AS BIGINT) AS pos,
+       tk.ticket_number, tk.title, tk.status, tk.priority, c.name AS category, d.name AS department,
+       r.full_name AS requester, a.full_name AS assignee,
+       strftime(tk.created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
+       strftime(tk.updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at,
+       strftime(tk.resolved_at, '%Y-%m-%d %H:%M:%S') AS resolved_at,
+       strftime(tk.due_date, '%Y-%m-%d') AS due_date
+FROM tickets tk LEFT JOIN ticket_categories c ON c.id = tk.category_id
+LEFT JOIN departments d ON d.id = tk.department_id
+LEFT JOIN users r ON r.id = tk.requester_id LEFT JOIN users a ON a.id = tk.assigned_to
+"""

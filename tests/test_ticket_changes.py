@@ -14,6 +14,7 @@ CASES = [
     ("apply_requester_updates", tc.APPLY_REQUESTER_UPDATES_SQL),
     ("append_comments", tc.APPEND_COMMENTS_SQL),
     ("mark_notifications_read", tc.MARK_NOTIFICATIONS_READ_SQL),
+    ("intake_tickets", tc.INTAKE_TICKETS_SQL),
 ]
 
 
