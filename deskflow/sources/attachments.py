@@ -78,7 +78,8 @@ def ingest_attachments(t, manifest: DataFrame, files: DataFrame, existing: DataF
         judged = judged.filter(F.col("reason").isNotNull())
     base = existing if existing is not None else ok.sparkSession.createDataFrame([], "id bigint")
     rows = _next_ids(base, ok)
-    millis = (F.unix_micros(F.col("ts").cast("timestamp")) / 1000).cast("bigint")
+    # Milliseconds since 1970 on the stored wall clock, whatever the session time zone.
+    millis = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
     safe = F.regexp_replace(F.col("original_name"), "[^a-zA-Z0-9._-]", "_")
     attachments = rows.select(
         "id", "ticket_id", F.col("actor_id").alias("uploaded_by"), "original_name",
