@@ -264,17 +264,45 @@ FROM c
 """
 
 
+# --- ticket counts shared by the dashboard panels ---------------------------
+
+CUBE_KEYS = ("status", "priority", "department_id", "category_id")
+
+
+def ticket_cube(t) -> DataFrame:
+    """Ticket counts per (status, priority, department, category): a small
+    table every count panel of a page can be derived from, so a page scans
+    the tickets once.  Its size is bounded by the distinct key combinations,
+    not by the number of tickets."""
+    return t["tickets"].groupBy(*CUBE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _counted(t, cube: DataFrame | None) -> DataFrame:
+    """Tickets (or a ticket cube) as rows of the cube keys with a count ``n``."""
+    if cube is not None:
+        return cube
+    return t["tickets"].select(*CUBE_KEYS, F.lit(1).cast("bigint").alias("n"))
+
+
+def sum_if(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("n")).otherwise(0)), F.lit(0)).cast("bigint")
+
+
+def _total() -> Column:
+    return F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
+
+
 # --- one-row counters ------------------------------------------------------
 
-def operations_summary(t) -> DataFrame:
+def operations_summary(t, cube: DataFrame | None = None) -> DataFrame:
     """One row of support-desk counters."""
-    return t["tickets"].agg(
-        F.count(F.lit(1)).alias("total"),
-        count_if(F.col("status") == "New").alias("new"),
-        count_if(F.col("status") == "In Progress").alias("in_progress"),
-        count_if(_status(*WAITING)).alias("pending"),
-        count_if(F.col("status") == "Resolved").alias("resolved"),
-        count_if((F.col("priority") == "Urgent") & _live()).alias("urgent"),
+    return _counted(t, cube).agg(
+        _total().alias("total"),
+        sum_if(F.col("status") == "New").alias("new"),
+        sum_if(F.col("status") == "In Progress").alias("in_progress"),
+        sum_if(_status(*WAITING)).alias("pending"),
+        sum_if(F.col("status") == "Resolved").alias("resolved"),
+        sum_if((F.col("priority") == "Urgent") & _live()).alias("urgent"),
     )
 
 
@@ -289,14 +317,14 @@ FROM tickets
 """
 
 
-def admin_summary(t) -> DataFrame:
+def admin_summary(t, cube: DataFrame | None = None) -> DataFrame:
     """One row of administrator counters and the live share of tickets."""
     users = t["users"].agg(count_if(F.col("is_active")).alias("users"))
     depts = t["departments"].agg(F.count(F.lit(1)).alias("departments"))
-    tickets = t["tickets"].agg(
-        F.count(F.lit(1)).alias("tickets"),
-        count_if(_live()).alias("open"),
-        count_if(_live() & (F.col("priority") == "Urgent")).alias("urgent"),
+    tickets = _counted(t, cube).agg(
+        _total().alias("tickets"),
+        sum_if(_live()).alias("open"),
+        sum_if(_live() & (F.col("priority") == "Urgent")).alias("urgent"),
     )
     projects = t["projects"].agg(
         F.count(F.lit(1)).alias("projects"),
@@ -370,15 +398,15 @@ FROM projects
 
 # --- counts per value --------------------------------------------------------
 
-def tickets_by_status(t) -> DataFrame:
-    return t["tickets"].groupBy("status").agg(F.count(F.lit(1)).alias("count"))
+def tickets_by_status(t, cube: DataFrame | None = None) -> DataFrame:
+    return _counted(t, cube).groupBy("status").agg(_total().alias("count"))
 
 
 TICKETS_BY_STATUS_SQL = "SELECT status, CAST(COUNT(*) AS BIGINT) AS count FROM tickets GROUP BY status"
 
 
-def tickets_by_priority(t) -> DataFrame:
-    return t["tickets"].groupBy("priority").agg(F.count(F.lit(1)).alias("count"))
+def tickets_by_priority(t, cube: DataFrame | None = None) -> DataFrame:
+    return _counted(t, cube).groupBy("priority").agg(_total().alias("count"))
 
 
 TICKETS_BY_PRIORITY_SQL = (
@@ -394,12 +422,13 @@ PROJECTS_BY_STATUS_SQL = "SELECT status, CAST(COUNT(*) AS BIGINT) AS count FROM
 
 
 def _counts_by_dimension_name(facts: DataFrame, key: str, dim: DataFrame) -> DataFrame:
-    """Count facts per dimension name (null when the key is absent or dangling).
+    """Count facts (rows with a count ``n``) per dimension name, null when
+    the key is absent or dangling.
 
     Facts are counted per key first; only the small per-key result meets the
     fixed-size dimension.  Grouping by the raw name comes before labelling.
     """
-    per_key = facts.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = facts.groupBy(F.col(key).alias("__key")).agg(_total().alias("__n"))
     names = F.broadcast(dim.select(F.col("id").alias("__key"), F.col("name").alias("__name")))
     return (
         per_key.join(names, "__key", "left")
@@ -407,8 +436,8 @@ def _counts_by_dimension_name(facts: DataFrame, key: str, dim: DataFrame) -> Dat
     )
 
 
-def tickets_by_category(t) -> DataFrame:
-    grouped = _counts_by_dimension_name(t["tickets"], "category_id", t["ticket_categories"])
+def tickets_by_category(t, cube: DataFrame | None = None) -> DataFrame:
+    grouped = _counts_by_dimension_name(_counted(t, cube), "category_id", t["ticket_categories"])
     return grouped.select(F.coalesce("__name", F.lit("Uncategorized")).alias("category"), "count")
 
 
@@ -419,8 +448,8 @@ GROUP BY c.name
 """
 
 
-def tickets_by_department(t) -> DataFrame:
-    grouped = _counts_by_dimension_name(t["tickets"], "department_id", t["departments"])
+def tickets_by_department(t, cube: DataFrame | None = None) -> DataFrame:
+    grouped = _counts_by_dimension_name(_counted(t, cube), "department_id", t["departments"])
     return grouped.select(F.coalesce("__name", F.lit("Unknown")).alias("department"), "count")
 
 
@@ -431,14 +460,14 @@ GROUP BY d.name
 """
 
 
-def live_priority_breakdown(t) -> DataFrame:
+def live_priority_breakdown(t, cube: DataFrame | None = None) -> DataFrame:
     """Live tickets for exactly Urgent, High, Medium and Low: always four rows."""
     spine = t["tickets"].sparkSession.createDataFrame(
         [(i + 1, p) for i, p in enumerate(PRIORITY_RANK)], "pos int, priority string"
     )
     counts = (
-        t["tickets"].filter(_live() & F.col("priority").isin(*PRIORITY_RANK))
-        .groupBy("priority").agg(F.count(F.lit(1)).alias("count"))
+        _counted(t, cube).filter(_live() & F.col("priority").isin(*PRIORITY_RANK))
+        .groupBy("priority").agg(_total().alias("count"))
     )
     return spine.join(F.broadcast(counts), "priority", "left").fillna(_zero("count")).select(
         "pos", "priority", "count"
@@ -454,9 +483,9 @@ GROUP BY s.pos, s.priority
 """
 
 
-def department_workload(t, k: int = 8) -> DataFrame:
+def department_workload(t, k: int = 8, cube: DataFrame | None = None) -> DataFrame:
     """Top k departments by live tickets; unknown departments count as Unassigned."""
-    grouped = _counts_by_dimension_name(t["tickets"].filter(_live()), "department_id", t["departments"])
+    grouped = _counts_by_dimension_name(_counted(t, cube).filter(_live()), "department_id", t["departments"])
     labelled = grouped.select(F.coalesce("__name", F.lit("Unassigned")).alias("department"), "count")
     ranked = top_k(labelled, [F.col("count").desc(), F.col("department").asc()], k)
     return ranked.select(F.col("pos").cast("int"), "department", "count")

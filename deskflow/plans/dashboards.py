@@ -2,8 +2,10 @@
 
 A page is a set of panels; every panel is an ordinary operator result.  The
 page returns one long table ``panel, pos, row`` (``row`` is the panel row as
-JSON), built as a single union so all panels run in one job and Spark can
-share their common scans.  The requester dashboard is per user instead: one
+JSON), built as a single union so all panels run as one query.  The count
+panels are all derived from one ticket cube (counts per status, priority,
+department and category); the cube's plan is identical in every panel, so
+Spark computes its exchange once and the tickets are scanned once for them.  The requester dashboard is per user instead: one
 row per user with the counters and the ten latest tickets as an array.
 """
 
@@ -34,13 +36,14 @@ def admin_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Counters, trend, status, priority and department panels, the ten
     oldest open tickets, project counts and the staff leaderboard."""
     t = read_tables(spark, root)
+    cube = reports.ticket_cube(t)
     return _page([
-        _panel("summary", reports.admin_summary(t)),
+        _panel("summary", reports.admin_summary(t, cube)),
         _panel("trend", reports.ticket_trend(t).withColumn(
             "pos", F.row_number().over(Window.orderBy("day"))), "pos"),
-        _panel("by_status", reports.tickets_by_status(t)),
-        _panel("live_priority", reports.live_priority_breakdown(t), "pos"),
-        _panel("department_workload", reports.department_workload(t), "pos"),
+        _panel("by_status", reports.tickets_by_status(t, cube)),
+        _panel("live_priority", reports.live_priority_breakdown(t, cube), "pos"),
+        _panel("department_workload", reports.department_workload(t, cube=cube), "pos"),
         _panel("aging", rankings.aging_tickets(t, k=10), "pos"),
         _panel("projects_by_status", reports.projects_by_status(t)),
         _panel("leaderboard", reports.staff_leaderboard(t), "pos"),
@@ -51,10 +54,11 @@ def staff_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Desk counters, category and department counts, staff workload, the
     triage queue, recent activity and project counts."""
     t = read_tables(spark, root)
+    cube = reports.ticket_cube(t)
     return _page([
-        _panel("summary", reports.operations_summary(t)),
-        _panel("by_category", reports.tickets_by_category(t)),
-        _panel("by_department", reports.tickets_by_department(t)),
+        _panel("summary", reports.operations_summary(t, cube)),
+        _panel("by_category", reports.tickets_by_category(t, cube)),
+        _panel("by_department", reports.tickets_by_department(t, cube)),
         _panel("workload", reports.staff_workload(t)),
         _panel("triage", rankings.triage_queue(t), "pos"),
         _panel("activity", rankings.recent_activity(t), "pos"),
@@ -67,11 +71,12 @@ def reports_page(spark: SparkSession, root: str) -> DataFrame:
     average resolution hours, the fifty oldest open tickets (whose count is
     the page's aging figure) and projects by status."""
     t = read_tables(spark, root)
+    cube = reports.ticket_cube(t)
     return _page([
-        _panel("by_status", reports.tickets_by_status(t)),
-        _panel("by_priority", reports.tickets_by_priority(t)),
-        _panel("by_department", reports.tickets_by_department(t)),
-        _panel("by_category", reports.tickets_by_category(t)),
+        _panel("by_status", reports.tickets_by_status(t, cube)),
+        _panel("by_priority", reports.tickets_by_priority(t, cube)),
+        _panel("by_department", reports.tickets_by_department(t, cube)),
+        _panel("by_category", reports.tickets_by_category(t, cube)),
         _panel("throughput", reports.staff_throughput(t)),
         _panel("resolution", reports.average_resolution_hours(t)),
         _panel("aging", rankings.aging_tickets(t), "pos"),

@@ -35,3 +35,22 @@ def test_report_matches_sql(spark, request, folder, name, sql):
     root = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, root)
     assert_matches_sql(df, root, sql)
+
+
+@pytest.mark.parametrize("name", ["operations_summary", "admin_summary", "tickets_by_status", "tickets_by_priority",
+                                  "tickets_by_category", "tickets_by_department", "live_priority_breakdown"])
+def test_cube_gives_the_same_counts(spark, odd, name):
+    from deskflow.tables import read_tables
+
+    t = read_tables(spark, odd)
+    fn = getattr(reports, name)
+    plain = sorted(tuple(r) for r in fn(t).collect())
+    assert plain == sorted(tuple(r) for r in fn(t, reports.ticket_cube(t)).collect())
+
+
+def test_cube_workload(spark, odd):
+    from deskflow.tables import read_tables
+
+    t = read_tables(spark, odd)
+    a = [tuple(r) for r in reports.department_workload(t).orderBy("pos").collect()]
+    assert a == [tuple(r) for r in reports.department_workload(t, cube=reports.ticket_cube(t)).orderBy("pos").collect()]

@@ -160,3 +160,22 @@ def test_replay_on_sample_equals_model(spark, sf001):
     got_kinds = sorted(r.action for r in res.activity.collect() if r.action in ("assigned", "comment",
                                                                                  "status_change"))
     assert got_kinds == kinds
+
+
+def test_audit_log_rows_follow_accepted_requests(spark, sf001):
+    from deskflow.operators import audit
+
+    t = read_tables(spark, sf001)
+    log = audit.derive_audit_log(t, t["ticket_commands"])
+    rows = log.collect()
+    creates = [r for r in rows if r.action == "ticket_create"]
+    updates = [r for r in rows if r.action == "ticket_update"]
+    intake = tc.intake_tickets(t, t["ticket_commands"]).tickets
+    assert len(creates) == intake.count()
+    staff_results = replay.replay_tickets(t, tc.staff_commands(t, t["ticket_commands"]), kinds=("update",)).results
+    assert len(updates) == staff_results.filter("outcome = 'accepted'").count()
+    assert len({r.id for r in rows}) == len(rows)
+    trail = audit.audit_trail(t, log, k=25).orderBy("pos").collect()
+    assert [r.pos for r in trail] == list(range(1, min(25, len(rows)) + 1))
+    stamps = [r.created_at for r in trail]
+    assert stamps == sorted(stamps, reverse=True)
