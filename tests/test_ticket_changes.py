@@ -69,7 +69,7 @@ def _sequential_model(tickets, commands, users, staff_ids):
                     tk["closed_at"] = c["ts"]
                 activity.append((tk["id"], "status_change"))
         else:
-            st = c["payload"]["status"]
+            st, pr = c["payload"]["status"], c["payload"]["priority"]
             statuses = ("New", "Open", "Pending", "In Progress", "Waiting for User", "Resolved", "Closed",
                         "Cancelled")
             if st and st in statuses and st != tk["status"]:
@@ -83,6 +83,9 @@ def _sequential_model(tickets, commands, users, staff_ids):
                     tk["closed_at"] = tk["closed_at"] or c["ts"]
                 tk.update(status=st, updated_at=c["ts"])
                 activity.append((tk["id"], "status_change"))
+            if pr in ("Low", "Medium", "High", "Urgent") and pr != tk["priority"]:
+                tk.update(priority=pr, updated_at=c["ts"])
+                activity.append((tk["id"], "priority_change"))
     return state, activity
 
 
@@ -97,17 +100,20 @@ def _odd_fixture(spark):
     tickets = [(10, "TKT-2026-00001", "A", "a", None, None, 2, None, "Low", "New", None, ts, ts, None, None, None),
                (11, "TKT-2026-00002", "B", "b", None, None, 2, 3, "High", "Resolved", None, ts, ts, ts, None, "done")]
     payload = lambda **kw: tuple(kw.get(f) for f in SCHEMAS["ticket_commands"]["payload"].dataType.names)
+    at = lambda n: ts + dt.timedelta(minutes=n)
     cmds = [
-        (1, ts, 3, None, "claim", 10, payload()),
-        (1, ts, 3, None, "claim", 10, payload()),           # the same request logged twice
-        (2, ts, 1, None, "claim", 10, payload()),           # loses: already claimed
-        (3, ts, 3, None, "update", 10, payload(status="Resolved", resolution_notes="  ")),  # rejected
-        (4, ts, 3, None, "update", 10, payload(status="Resolved", resolution_notes=" fixed ")),
-        (5, ts, 2, None, "update", 10, payload(status="Open")),
-        (6, ts, 2, None, "comment", 10, payload(body="　 thanks \n")),
-        (7, ts, 4, None, "claim", 11, payload()),            # inactive actor
-        (8, ts, 1, None, "update", 11, payload(status="Resolved")),  # already Resolved: no rejection
-        (9, ts, 2, None, "update", 99, payload(status="Closed")),    # unknown ticket
+        (1, at(1), 3, None, "claim", 10, payload()),
+        (1, at(1), 3, None, "claim", 10, payload()),           # the same request logged twice
+        (2, at(2), 1, None, "claim", 10, payload()),           # loses: already claimed
+        (3, at(3), 3, None, "update", 10, payload(status="Resolved", resolution_notes="  ")),  # rejected
+        (4, at(4), 3, None, "update", 10, payload(status="Resolved", resolution_notes=" fixed ")),
+        (5, at(5), 2, None, "update", 10, payload(status="Open")),
+        (6, at(6), 2, None, "comment", 10, payload(body="\u3000 thanks \n")),
+        (7, at(7), 4, None, "claim", 11, payload()),            # inactive actor
+        (8, at(8), 1, None, "update", 11, payload(status="Resolved")),  # already Resolved: no rejection
+        (9, at(9), 2, None, "update", 99, payload(status="Closed")),    # unknown ticket
+        (10, at(10), 1, None, "comment", 11, payload(body="internal", is_internal="1")),
+        (11, at(0), 3, None, "update", 11, payload(priority="Urgent")),  # arrived early, handled last
     ]
     t = Tables(spark, frames={
         "users": spark.createDataFrame(users, SCHEMAS["users"]),
@@ -127,13 +133,17 @@ def test_replay_matches_sequential_model_on_odd_rows(spark):
                                         [r.asDict(recursive=True) for r in t["ticket_commands"].collect()],
                                         users, {1, 3})
     for tid, want in model.items():
-        for col in ("status", "assigned_to", "resolved_at", "closed_at", "resolution_notes"):
+        for col in ("status", "priority", "assigned_to", "resolved_at", "closed_at", "resolution_notes",
+                    "updated_at"):
             assert got[tid][col] == want[col], (tid, col, got[tid][col], want[col])
     assert got[10]["status"] == "Open" and got[10]["assigned_to"] == 3
+    # The latest accepted change sets updated_at, by handling order, not by arrival time.
+    assert got[10]["updated_at"] == dt.datetime(2026, 1, 1, 9, 6, 0)
+    assert got[11]["updated_at"] == dt.datetime(2026, 1, 1, 9, 0, 0) and got[11]["priority"] == "Urgent"
     assert got[10]["resolution_notes"] == "fixed"
     results = {r.seq: r.outcome for r in res.results.collect()}
     assert results == {1: "won", 2: "lost", 3: "rejected", 4: "accepted", 5: "accepted", 6: "accepted",
-                       7: "rejected", 8: "accepted", 9: "rejected"}
+                       7: "rejected", 8: "accepted", 9: "rejected", 10: "accepted", 11: "accepted"}
     acts = sorted((r.ticket_id, r.action) for r in res.activity.collect())
     assert acts == sorted(activity)
     details = {r.seq: r.detail for r in res.activity.collect()}
@@ -157,8 +167,8 @@ def test_replay_on_sample_equals_model(spark, sf001):
         for col in ("status", "resolved_at", "closed_at"):
             assert got[tid][col] == want[col], (tid, col)
     kinds = sorted(a for a in (x[1] for x in activity))
-    got_kinds = sorted(r.action for r in res.activity.collect() if r.action in ("assigned", "comment",
-                                                                                 "status_change"))
+    got_kinds = sorted(r.action for r in res.activity.collect() if r.action in (
+        "assigned", "comment", "status_change", "priority_change"))
     assert got_kinds == kinds
 
 
