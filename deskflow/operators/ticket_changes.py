@@ -82,7 +82,7 @@ def _blank_to_null(col: Column) -> Column:
 class IntakeResult:
     """New tickets plus the rows their submission adds to other tables."""
 
-    tickets: DataFrame          # contract view: one row per accepted submission
+    tickets: DataFrame          # one row per accepted submission (seq, id, number, fields)
     ticket_rows: DataFrame      # the same rows in the tickets table's schema
     rejects: DataFrame          # seq, actor_id, reason
     activity: DataFrame         # ticket_id, user_id, action, detail, created_at
