@@ -50,6 +50,11 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(TABLE_NAMES)
 
+    def names(self) -> tuple[str, ...]:
+        """The tables this set holds: all declared tables when it reads from a
+        folder, otherwise the ones it was given."""
+        return TABLE_NAMES if self.root is not None else tuple(self._frames)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
