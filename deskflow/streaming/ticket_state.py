@@ -1,12 +1,15 @@
 """Live ticket state from the request stream.
 
 Each micro-batch appends its requests to a request log (one folder per
-batch id), finds the tickets it touches and replays those tickets' whole
-logged history from their starting state with the batch replay, so every
-version equals a replay of all requests received so far, whatever order
-they arrived in.  Untouched tickets carry over from the previous version.
-Versions are written per batch id, so a retried batch rewrites its own
-version and never doubles rows.
+batch id) and updates the tickets it touches.  A ticket whose new requests
+all come after the last one already applied continues from its previous
+version with just those requests; a ticket that receives an older or a
+repeated request is replayed from its starting state over its whole logged
+history.  Either way every version equals a replay of all requests received
+so far, whatever order they arrived in, and the usual in-order batch costs
+only its own requests.  Untouched tickets carry over.  Versions (and the
+last applied ``seq`` per ticket) are written per batch id, so a retried
+batch rewrites its own version and never doubles rows.
 """
 
 from __future__ import annotations
@@ -34,16 +37,34 @@ def _completed_versions(spark: SparkSession, out: str) -> list[int]:
 def apply_batch(t: Tables, batch: DataFrame, batch_id: int, out: str) -> None:
     """Log the batch, replay the tickets it touches and write version ``batch_id``."""
     spark = batch.sparkSession
-    batch.select(*SCHEMAS["ticket_commands"].names).write.mode("overwrite").parquet(
-        f"{out}/log/batch={batch_id}")
-    log = spark.read.parquet(f"{out}/log").filter(F.col("batch") <= batch_id).drop("batch")
-    touched = batch.select(F.col("ticket_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    history = log.join(touched.withColumnRenamed("id", "ticket_id"), "ticket_id", "left_semi")
-    start = t["tickets"].join(touched, "id", "left_semi")
-    replayed = replay_tickets(t.replace(tickets=start), history).tickets
+    cols = SCHEMAS["ticket_commands"].names
+    batch.select(*cols).write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
+    logged = spark.read.parquet(f"{out}/log/batch={batch_id}")
     earlier = [v for v in _completed_versions(spark, out) if v < batch_id]
-    base = spark.read.parquet(f"{out}/versions/v={earlier[-1]}") if earlier else t["tickets"]
-    version = base.join(touched, "id", "left_anti").unionByName(replayed.select(*base.columns))
+    if earlier:
+        base = spark.read.parquet(f"{out}/versions/v={earlier[-1]}")
+        applied = spark.read.parquet(f"{out}/applied/v={earlier[-1]}")
+    else:
+        base = t["tickets"]
+        applied = spark.createDataFrame([], "ticket_id bigint, last_seq bigint")
+    touched = (logged.filter(F.col("ticket_id").isNotNull()).groupBy("ticket_id")
+               .agg(F.min("seq").alias("__first"), F.max("seq").alias("__last"))
+               .join(applied, "ticket_id", "left")
+               .withColumn("__in_order", F.col("last_seq").isNull() | (F.col("__first") > F.col("last_seq"))))
+    in_order = touched.filter("__in_order").select(F.col("ticket_id").alias("id"))
+    replay_all = touched.filter(~F.col("__in_order")).select(F.col("ticket_id").alias("id"))
+    log = spark.read.parquet(f"{out}/log").filter(F.col("batch") <= batch_id).select(*cols)
+    history = logged.join(in_order.withColumnRenamed("id", "ticket_id"), "ticket_id", "left_semi").unionByName(
+        log.join(replay_all.withColumnRenamed("id", "ticket_id"), "ticket_id", "left_semi"))
+    start = base.join(in_order, "id", "left_semi").unionByName(
+        t["tickets"].join(replay_all, "id", "left_semi").select(*base.columns))
+    replayed = replay_tickets(t.replace(tickets=start), history).tickets
+    ids = touched.select(F.col("ticket_id").alias("id"))
+    last = touched.select("ticket_id", F.greatest("__last", F.coalesce("last_seq", "__last")).alias("last_seq"))
+    applied.join(last.select("ticket_id"), "ticket_id", "left_anti").unionByName(last).write.mode(
+        "overwrite").parquet(f"{out}/applied/v={batch_id}")
+    # The version is written last: its _SUCCESS marks the batch complete.
+    version = base.join(ids, "id", "left_anti").unionByName(replayed.select(*base.columns))
     version.write.mode("overwrite").parquet(f"{out}/versions/v={batch_id}")
 
 
