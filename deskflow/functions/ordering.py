@@ -67,6 +67,31 @@ def ordinal(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str]
     ).drop(_PID, _LOCAL, "__ord_first", "__ord_offset")
 
 
+def rank_by_unique_key(df: DataFrame, key: str, partition_by: Sequence[str] = (), name: str = "pos",
+                       width: int = 1 << 16) -> DataFrame:
+    """Add ``name``: the 1-based rank of each row by an integer ``key`` that
+    is unique within ``partition_by`` (a request ``seq``, a row id).
+
+    No sort of the whole group is needed: keys fall into buckets of
+    ``width`` consecutive values, so a bucket holds at most ``width`` rows
+    however skewed the groups are; rows are numbered inside their bucket and
+    shifted by the counts of the group's earlier buckets (a running sum over
+    the small table of bucket counts).  The result is a pure function of the
+    data, so a retried task computes the same ranks.
+    """
+    group = list(partition_by)
+    bucket = F.floor(F.col(key) / F.lit(width)).cast("bigint")
+    keyed = df.withColumn("__rk_bucket", bucket)
+    counts = keyed.groupBy(*group, "__rk_bucket").agg(F.count(F.lit(1)).alias("__rk_n"))
+    before = Window.partitionBy(*group).orderBy("__rk_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__rk_offset", F.coalesce(F.sum("__rk_n").over(before), F.lit(0))).drop("__rk_n")
+    inside = Window.partitionBy(*group, "__rk_bucket").orderBy(F.col(key).asc())
+    ranked = keyed.withColumn("__rk_local", F.row_number().over(inside))
+    return ranked.join(offsets, [*group, "__rk_bucket"], "inner").withColumn(
+        name, (F.col("__rk_offset") + F.col("__rk_local")).cast("bigint")
+    ).drop("__rk_bucket", "__rk_offset", "__rk_local")
+
+
 def top_k_per_group(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column],
                     k: int, name: str = "pos") -> DataFrame:
     """Keep each group's first ``k`` rows under ``order``, numbered 1..k."""

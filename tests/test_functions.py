@@ -88,3 +88,15 @@ def test_pair_all_paths_agree(spark, monkeypatch):
     bucketed = {tuple(r) for r in pair_all(rows, every, cond).select("ticket_id", "user_id").collect()}
     brute = {(t, u) for t in range(40) for u in range(12) if u != t % 5}
     assert small == bucketed == brute
+
+
+def test_rank_by_unique_key_matches_row_number(spark):
+    from deskflow.functions.ordering import rank_by_unique_key
+
+    # One group holds most rows; keys are sparse and span many buckets.
+    rows = [(1 if i % 9 else 2 + i % 4, i * 7919 % 1_000_003 + i * 1_000_003) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g long, k long")
+    got = rank_by_unique_key(df, "k", ["g"], width=64)
+    want = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+    assert got.join(want, ["g", "k"]).filter(F.col("pos") != F.col("want")).count() == 0
+    assert got.count() == 4000
