@@ -115,3 +115,16 @@ def comment_display(spark: SparkSession, root: str) -> DataFrame:
     """The comment thread's display columns over every kept comment."""
     t = read_tables(spark, root)
     return add_report_columns(views.comment_threads(t), COMMENT_THREAD)
+
+
+REQUESTER_DASHBOARD_SQL = """
+WITH c AS (""" + reports.REQUESTER_SUMMARY_SQL + """),
+r AS (""" + rankings.RECENT_TICKETS_SQL + """),
+g AS (SELECT requester_id,
+             list({'pos': pos, 'ticket_id': ticket_id, 'ticket_number': ticket_number, 'status': status,
+                   'updated_at': updated_at, 'category_name': category_name} ORDER BY pos) AS recent
+      FROM r GROUP BY requester_id)
+SELECT c.user_id, c.total, c.open, c.pending, c.resolved,
+       CASE WHEN g.recent IS NULL THEN [] ELSE g.recent END AS recent
+FROM c LEFT JOIN g ON g.requester_id = c.user_id
+"""

@@ -55,3 +55,10 @@ def test_pages_run(spark, sf001):
     req = dashboards.requester_dashboard(spark, sf001)
     assert req.count() == spark.read.parquet(f"{sf001}/users.parquet").count()
     assert dashboards.with_report_columns(spark, sf001).count() == spark.read.parquet(f"{sf001}/tickets.parquet").count()
+
+
+def test_requester_dashboard_matches_sql(spark, sf01, odd):
+    from tests.oracle import assert_matches_sql
+
+    for root in (sf01, odd):
+        assert_matches_sql(dashboards.requester_dashboard(spark, root), root, dashboards.REQUESTER_DASHBOARD_SQL)
