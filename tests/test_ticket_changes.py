@@ -189,3 +189,49 @@ def test_audit_log_rows_follow_accepted_requests(spark, sf001):
     assert [r.pos for r in trail] == list(range(1, min(25, len(rows)) + 1))
     stamps = [r.created_at for r in trail]
     assert stamps == sorted(stamps, reverse=True)
+
+
+def test_requester_updates_on_made_up_rows(spark):
+    # Made-up requests by requesters on made-up tickets.
+    ts = dt.datetime(2026, 2, 1, 8, 0, 0)
+    at = lambda n: ts + dt.timedelta(hours=n)
+    users = [(1, "ada", "Ada", None, 1, None, True, ts), (2, "rik", "Rik", None, 3, None, True, ts),
+             (3, "uno", "Uno", None, 3, None, True, ts), (4, "off", "Off", None, 3, None, False, ts)]
+    roles = [(1, "admin", None), (3, "user", None)]
+    closed_before = dt.datetime(2025, 12, 1, 0, 0, 0)
+    tickets = [(10, "TKT-2026-00010", "a", "b", None, None, 2, None, "Low", "Resolved", None, ts, ts, ts, None, None),
+               (11, "TKT-2026-00011", "a", "b", None, None, 2, None, "Low", "Closed", None, ts, ts, ts,
+                closed_before, None),
+               (12, "TKT-2026-00012", "a", "b", None, None, 3, None, "Low", "New", None, ts, ts, None, None, None)]
+    payload = lambda **kw: tuple(kw.get(f) for f in SCHEMAS["ticket_commands"]["payload"].dataType.names)
+    cmds = [
+        (1, at(1), 2, None, "update", 10, payload(status="Closed")),
+        (2, at(2), 2, None, "update", 10, payload(status="Open")),
+        (3, at(3), 2, None, "update", 10, payload(status="Closed", priority="Urgent")),
+        (4, at(4), 2, None, "update", 10, payload(status="Pending")),   # invalid for a requester
+        (5, at(0), 2, None, "update", 11, payload(status="Open")),      # reopen keeps closed_at
+        (6, at(5), 3, None, "update", 10, payload(status="Closed")),    # not the requester
+        (7, at(6), 4, None, "update", 12, payload(status="Closed")),    # inactive actor: not a request
+        (8, at(7), 1, None, "update", 12, payload(status="Closed")),    # staff: not a requester request
+        (9, at(8), 3, None, "update", 99, payload(status="Closed")),    # unknown ticket
+    ]
+    t = Tables(spark, frames={
+        "users": spark.createDataFrame(users, SCHEMAS["users"]),
+        "roles": spark.createDataFrame(roles, SCHEMAS["roles"]),
+        "tickets": spark.createDataFrame(tickets, SCHEMAS["tickets"]),
+        "ticket_commands": spark.createDataFrame(cmds, SCHEMAS["ticket_commands"]),
+    })
+    res = tc.apply_requester_updates(t, t["ticket_commands"])
+    got = {r.ticket_id: (r.status, r.closed_at, r.updated_at, r.last_seq) for r in res.changes.collect()}
+    assert got == {10: ("Closed", at(3), at(3), 3), 11: ("Open", closed_before, at(0), 5)}
+    assert {r.seq: r.reason for r in res.rejects.collect()} == {
+        4: "invalid status", 6: "not the requester", 9: "unknown ticket"}
+    details = sorted(r.detail for r in res.activity.collect())
+    assert details == ["Status -> Closed (by requester)"] * 2 + ["Status -> Open (by requester)"] * 2
+    # The SQL statement of the rule agrees on the same rows.
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="deskflow-requester-")
+    for name in ("users", "roles", "tickets", "ticket_commands"):
+        t[name].write.parquet(f"{folder}/{name}.parquet")
+    assert_matches_sql(res.changes, folder, tc.APPLY_REQUESTER_UPDATES_SQL)
