@@ -235,3 +235,37 @@ def test_requester_updates_on_made_up_rows(spark):
     for name in ("users", "roles", "tickets", "ticket_commands"):
         t[name].write.parquet(f"{folder}/{name}.parquet")
     assert_matches_sql(res.changes, folder, tc.APPLY_REQUESTER_UPDATES_SQL)
+
+
+def test_claims_on_made_up_rows(spark):
+    # Made-up staff, tickets and claims.
+    ts = dt.datetime(2026, 3, 1, 8, 0, 0)
+    at = lambda n: ts + dt.timedelta(minutes=n)
+    users = [(1, "ada", "Ada", None, 1, None, True, ts), (2, "sam", "Sam", None, 2, None, True, ts),
+             (3, "uma", "Uma", None, 3, None, True, ts), (4, "old", "Old", None, 2, None, False, ts)]
+    roles = [(1, "admin", None), (2, "it_staff", None), (3, "user", None)]
+    row = lambda i, assignee, status: (i, f"TKT-2026-{i:05d}", "t", "d", None, None, 3, assignee, "Low", status,
+                                       None, ts, ts, None, None, None)
+    tickets = [row(20, None, "Closed"), row(21, 2, "Open"), row(22, 999, "New"), row(23, None, "New")]
+    payload = tuple(None for _ in SCHEMAS["ticket_commands"]["payload"].dataType.names)
+    cmds = [(1, at(1), 2, None, "claim", 20, payload), (1, at(1), 2, None, "claim", 20, payload),
+            (2, at(2), 1, None, "claim", 20, payload), (3, at(3), 1, None, "claim", 21, payload),
+            (4, at(4), 1, None, "claim", 22, payload), (5, at(5), 3, None, "claim", 23, payload),
+            (6, at(6), 4, None, "claim", 23, payload), (7, at(7), 1, None, "claim", 98, payload),
+            (8, at(8), 1, None, "claim", 23, payload)]
+    notes = [(1, 1, 23, "n", False, ts), (2, 1, 20, "n", False, ts), (3, 2, 20, "n", False, ts)]
+    t = Tables(spark, frames={
+        "users": spark.createDataFrame(users, SCHEMAS["users"]),
+        "roles": spark.createDataFrame(roles, SCHEMAS["roles"]),
+        "tickets": spark.createDataFrame(tickets, SCHEMAS["tickets"]),
+        "ticket_commands": spark.createDataFrame(cmds, SCHEMAS["ticket_commands"]),
+        "notifications": spark.createDataFrame(notes, SCHEMAS["notifications"]),
+    })
+    res = tc.claim_tickets(t, t["ticket_commands"])
+    got = {r.seq: (r.outcome, r.assigned_to, r.status) for r in res.claims.collect()}
+    assert got == {1: ("won", 2, "In Progress"), 2: ("lost", None, None), 3: ("lost", None, None),
+                   4: ("lost", None, None), 5: ("rejected", None, None), 6: ("rejected", None, None),
+                   7: ("rejected", None, None), 8: ("won", 1, "In Progress")}
+    read = {r.id: r.is_read for r in res.notifications.collect()}
+    assert read == {1: True, 2: False, 3: True}
+    assert sorted(r.detail for r in res.activity.collect()) == ["Self-assigned by Ada", "Self-assigned by Sam"]
