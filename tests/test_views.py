@@ -83,3 +83,18 @@ def test_list_tickets_mine_filtered(spark, sf01, odd):
     for root in (sf01, odd):
         df = rankings.list_tickets(read_tables(spark, root), k=3, mine=True, status="Open", text="E")
         assert_matches_sql(df, root, LIST_MINE_SQL)
+
+
+VISIBLE_MINE_SQL = """
+WITH v AS (SELECT u.id, r.name IN ('admin','it_staff') AS staff
+           FROM users u JOIN roles r ON r.id = u.role_id WHERE u.is_active)
+SELECT v.id AS viewer_id, tk.id AS ticket_id
+FROM v JOIN tickets tk ON (v.staff AND tk.assigned_to = v.id) OR (NOT v.staff AND tk.requester_id = v.id)
+"""
+
+
+def test_visible_tickets_mine(spark, sf01, odd):
+    from deskflow.tables import read_tables
+
+    for root in (sf01, odd):
+        assert_matches_sql(access.visible_tickets(read_tables(spark, root), mine=True), root, VISIBLE_MINE_SQL)
