@@ -98,3 +98,17 @@ def test_visible_tickets_mine(spark, sf01, odd):
 
     for root in (sf01, odd):
         assert_matches_sql(access.visible_tickets(read_tables(spark, root), mine=True), root, VISIBLE_MINE_SQL)
+
+
+def test_dossier_audiences(spark, odd):
+    from deskflow.tables import read_tables
+
+    t = read_tables(spark, odd)
+    sql = views.TICKET_DOSSIERS_SQL.replace(
+        "JOIN roles r ON r.id = u.role_id\n  GROUP BY cm.ticket_id",
+        "JOIN roles r ON r.id = u.role_id\n  WHERE NOT cm.is_internal\n  GROUP BY cm.ticket_id")
+    assert sql != views.TICKET_DOSSIERS_SQL
+    assert_matches_sql(views.ticket_dossiers(t, "requester"), odd, sql)
+    printed = views.ticket_dossiers(t, "print").collect()
+    requester = {r.id: r.comments for r in views.ticket_dossiers(t, "requester").collect()}
+    assert all(r.activity == [] and r.comments == requester[r.id] for r in printed)
