@@ -85,28 +85,34 @@ def list_tickets(t, k: int = 500, mine: bool = False, status: str | None = None,
     """For every viewer, the k newest visible tickets after filters and search.
 
     Staff without ``mine`` all see the same list, so it is computed once as a
-    distributed top-k and paired with the staff viewers; requesters (and
-    staff with ``mine``) get a per-viewer top-k over an equi-join.
+    distributed top-k, named once and paired with the staff viewers;
+    requesters (and staff with ``mine``) get a per-viewer top-k over an
+    equi-join.
     """
     matching = search_tickets(
         filter_tickets(t["tickets"], status, priority, category_id, department_id, assigned_to), text or ""
     ).select(F.col("id").alias("ticket_id"), "ticket_number", "title", "status", "priority", "category_id",
              "department_id", "requester_id", "assigned_to", "created_at")
     order = [F.col("created_at").desc_nulls_last(), F.col("ticket_id").desc()]
+    cols = ["viewer_id", "pos", "ticket_id", "ticket_number", "title", "status", "priority", "category_name",
+            "department_name", "requester_name", "assignee_name"]
     viewers = viewer_profiles(t)
     own = viewers.filter(~F.col("is_staff")).select("viewer_id").join(
         matching, F.col("requester_id") == F.col("viewer_id"), "inner")
-    parts = [top_k_per_group(own, ["viewer_id"], order, k)]
+    parts = [with_ticket_names(t, top_k_per_group(own, ["viewer_id"], order, k))]
     staff = viewers.filter(F.col("is_staff")).select("viewer_id")
     if mine:
         assigned = staff.join(matching, F.col("assigned_to") == F.col("viewer_id"), "inner")
-        parts.append(top_k_per_group(assigned, ["viewer_id"], order, k))
+        parts.append(with_ticket_names(t, top_k_per_group(assigned, ["viewer_id"], order, k)))
     else:
-        parts.append(pair_all(top_k(matching, order, k), staff))
-    rows = parts[0].unionByName(parts[1])
-    out = with_ticket_names(t, rows)
-    return out.select("viewer_id", F.col("pos").cast("int"), "ticket_id", "ticket_number", "title", "status",
-                      "priority", "category_name", "department_name", "requester_name", "assignee_name")
+        # One shared list of at most k rows: names are looked up once, then it is paired with the staff.
+        shared = top_k(matching, order, k).join(category_names(t), "category_id", "left").join(
+            department_names(t), "department_id", "left")
+        shared = add_names_to_few(t, add_names_to_few(t, shared, "requester_id", "requester_name"),
+                                  "assigned_to", "assignee_name")
+        parts.append(pair_all(shared.select(*cols[1:]), staff))
+    rows = parts[0].select(*cols).unionByName(parts[1].select(*cols))
+    return rows.withColumn("pos", F.col("pos").cast("int"))
 
 
 LIST_TICKETS_SQL = """
