@@ -269,3 +269,30 @@ def test_claims_on_made_up_rows(spark):
     read = {r.id: r.is_read for r in res.notifications.collect()}
     assert read == {1: True, 2: False, 3: True}
     assert sorted(r.detail for r in res.activity.collect()) == ["Self-assigned by Ada", "Self-assigned by Sam"]
+
+
+def test_notification_reads_on_made_up_rows(spark):
+    # Made-up notifications and read requests.
+    ts = dt.datetime(2026, 4, 1, 12, 0, 0)
+    at = lambda n: ts + dt.timedelta(hours=n)
+    users = [(1, "ada", "Ada", None, 1, None, True, ts), (2, "sam", "Sam", None, 1, None, True, ts)]
+    tickets = [(i, f"TKT-2026-{i:05d}", "t", "d", None, None, 1, None, "Low", "New", None, ts, ts, None, None, None)
+               for i in (5, 6)]
+    notes = [(1, 1, 5, "m", False, at(0)), (2, 1, 5, "m", False, at(5)), (3, 1, 6, "m", True, at(0)),
+             (4, 2, 6, "m", False, at(0)), (5, 2, 5, "m", False, at(0)), (6, 3, 5, "m", False, at(0)),
+             (7, 2, 7, "m", False, at(0))]
+    payload = tuple(None for _ in SCHEMAS["ticket_commands"]["payload"].dataType.names)
+    cmds = [(1, at(1), 1, None, "view", 5, payload),          # covers note 1 (earlier), not note 2 (later)
+            (1, at(1), 1, None, "view", 5, payload),          # the same request logged twice
+            (2, at(2), 2, None, "inbox", None, payload),      # covers notes 4, 5 and 7 of user 2
+            (3, at(3), 3, None, "inbox", None, payload),      # user 3 is unknown: covers nothing
+            (4, at(4), 1, None, "view", 99, payload)]         # unknown ticket: covers nothing
+    t = Tables(spark, frames={
+        "users": spark.createDataFrame(users, SCHEMAS["users"]),
+        "tickets": spark.createDataFrame(tickets, SCHEMAS["tickets"]),
+        "notifications": spark.createDataFrame(notes, SCHEMAS["notifications"]),
+        "ticket_commands": spark.createDataFrame(cmds, SCHEMAS["ticket_commands"]),
+    })
+    got = {r.id: (r.is_read, r.newly_read) for r in tc.mark_notifications_read(t, t["ticket_commands"]).collect()}
+    assert got == {1: (True, True), 2: (False, False), 3: (True, False), 4: (True, True), 5: (True, True),
+                   6: (False, False), 7: (True, True)}
