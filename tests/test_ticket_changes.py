@@ -296,3 +296,31 @@ def test_notification_reads_on_made_up_rows(spark):
     got = {r.id: (r.is_read, r.newly_read) for r in tc.mark_notifications_read(t, t["ticket_commands"]).collect()}
     assert got == {1: (True, True), 2: (False, False), 3: (True, False), 4: (True, True), 5: (True, True),
                    6: (False, False), 7: (True, True)}
+
+
+def test_comment_requests_on_made_up_rows(spark):
+    # Made-up comment requests.
+    ts = dt.datetime(2026, 5, 1, 9, 0, 0)
+    users = [(1, "ada", "Ada", None, 1, None, True, ts), (2, "rik", "Rik", None, 3, None, True, ts),
+             (3, "uno", "Uno", None, 3, None, True, ts), (4, "off", "Off", None, 1, None, False, ts)]
+    roles = [(1, "admin", None), (3, "user", None)]
+    tickets = [(8, "TKT-2026-00008", "t", "d", None, None, 2, None, "Low", "New", None, ts, ts, None, None, None)]
+    names = SCHEMAS["ticket_commands"]["payload"].dataType.names
+    payload = lambda **kw: tuple(kw.get(f) for f in names)
+    cmds = [(1, ts, 1, None, "comment", 8, payload(body="  staff note ", is_internal="1")),
+            (2, ts, 2, None, "comment", 8, payload(body="mine", is_internal="1")),   # not staff: public
+            (3, ts, 3, None, "comment", 8, payload(body="not mine")),                # not visible
+            (4, ts, 2, None, "comment", 8, payload(body=" \t　 ")),              # blank after trim
+            (5, ts, 4, None, "comment", 8, payload(body="inactive")),
+            (6, ts, 1, None, "comment", 77, payload(body="no ticket"))]
+    t = Tables(spark, frames={
+        "users": spark.createDataFrame(users, SCHEMAS["users"]),
+        "roles": spark.createDataFrame(roles, SCHEMAS["roles"]),
+        "tickets": spark.createDataFrame(tickets, SCHEMAS["tickets"]),
+        "ticket_comments": spark.createDataFrame([], SCHEMAS["ticket_comments"]),
+        "ticket_commands": spark.createDataFrame(cmds, SCHEMAS["ticket_commands"]),
+    })
+    res = tc.append_comments(t, t["ticket_commands"])
+    got = {r.seq: (r.body, r.is_internal) for r in res.comments.collect()}
+    assert got == {1: ("staff note", True), 2: ("mine", False)}
+    assert sorted(r.detail for r in res.activity.collect()) == ["Comment added", "Internal note added"]
