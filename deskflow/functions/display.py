@@ -61,6 +61,18 @@ def _round(x: Column) -> Column:
     return F.floor(x + 0.5).cast("bigint")
 
 
+def _months_between(a: Column, b: Column) -> Column:
+    """Fractional months from ``b`` to ``a`` on the wall clock (no time zone):
+    whole months when both fall on the same day of the month or both on a
+    month's last day, otherwise the day and time difference over 31 days."""
+    whole = (F.year(a) - F.year(b)) * 12 + (F.month(a) - F.month(b))
+    secs = lambda c: F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    same_day = (F.dayofmonth(a) == F.dayofmonth(b)) | (
+        (F.to_date(a) == F.last_day(a)) & (F.to_date(b) == F.last_day(b)))
+    frac = ((F.dayofmonth(a) - F.dayofmonth(b)) + (secs(a) - secs(b)) / 86400.0) / 31.0
+    return F.when(same_day, whole.cast("double")).otherwise(whole + frac)
+
+
 def relative_age(ts: Column, as_of: dt.datetime | str | None = None) -> Column:
     """Relative time such as "a few seconds ago", "5 hours ago", "in 2 days".
 
@@ -73,7 +85,7 @@ def relative_age(ts: Column, as_of: dt.datetime | str | None = None) -> Column:
     secs = elapsed_seconds(ts, now).cast("double")
     a = F.abs(secs)
     s, m, h, d = _round(a), _round(a / 60), _round(a / 3600), _round(a / 86400)
-    months = F.abs(F.months_between(now.cast("timestamp"), ts.cast("timestamp"), False))
+    months = F.abs(_months_between(now, ts))
     mo, y = _round(months), _round(months / 12)
 
     def n(v: Column, unit: str, one: str) -> Column:

@@ -62,3 +62,16 @@ def test_requester_dashboard_matches_sql(spark, sf01, odd):
 
     for root in (sf01, odd):
         assert_matches_sql(dashboards.requester_dashboard(spark, root), root, dashboards.REQUESTER_DASHBOARD_SQL)
+
+
+def test_wall_clock_months_match_months_between_in_utc(spark):
+    from deskflow.functions.display import _months_between
+
+    rows = [(dt.datetime(2027, 1, 1, 0, 0, 0), dt.datetime(2026, 3, 15, 13, 30, 0)),
+            (dt.datetime(2026, 2, 28, 10, 0, 0), dt.datetime(2026, 1, 31, 8, 0, 0)),
+            (dt.datetime(2026, 5, 10, 0, 0, 0), dt.datetime(2026, 5, 10, 23, 0, 0))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    got = [round(r[0], 8) for r in df.select(_months_between(F.col("a"), F.col("b"))).collect()]
+    want = [round(r[0], 8) for r in df.select(
+        F.months_between(F.col("a").cast("timestamp"), F.col("b").cast("timestamp"), False)).collect()]
+    assert got == want
