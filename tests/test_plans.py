@@ -43,3 +43,13 @@ def test_triage_limits_before_looking_up_names(spark, sf01):
 def test_report_page_scans_tickets_once_for_its_counts(spark, sf01):
     plan = _static_plan(spark, lambda: dashboards.reports_page(spark, sf01))
     assert plan.count("ReusedExchange") >= 3
+
+
+def test_staff_products_are_bucketed_equi_joins(spark, sf01):
+    from deskflow.operators import access, numbering
+
+    t = read_tables(spark, sf01)
+    for build in (lambda: access.visible_tickets(t), lambda: numbering.fan_out_notifications(t)):
+        plan = _static_plan(spark, build)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert "__pair_bucket" in plan and "BroadcastHashJoin" in plan
