@@ -32,7 +32,9 @@ TRAINING_DOCUMENTS, TRAINING_CHARS = 6000, 50_000
 SEQUENCES = (4, 5)
 # Standard deviations above chance from which a word or sequence is evidence.
 EVIDENCE = 5.5
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+# Windows that run through the network together.
+BATCH = 512
 MARKS = ".,;:!?\"'()[]{}<>|*_#$%&-"
 
 
@@ -41,11 +43,11 @@ def sequences(word: str) -> Iterator[str]:
     return (marked[k:k + n] for n in SEQUENCES for k in range(len(marked) - n + 1))
 
 
-def evidence(texts: Sequence[Iterable[str]], toxic: np.ndarray) -> dict[str, float]:
-    """Log-odds of items that occur in toxic texts more, or less, than chance allows."""
+def evidence(texts: Iterable[set[str]], toxic: np.ndarray) -> dict[str, float]:
+    """Log-odds of items that occur in toxic texts more, or less, than chance
+    allows.  One text's items are held at a time."""
     everywhere, bad = Counter(), Counter()
     for items, is_toxic in zip(texts, toxic):
-        items = set(items)
         everywhere.update(items)
         if is_toxic:
             bad.update(items)
@@ -198,7 +200,7 @@ class ToxicityModel:
                 held.append(own[telling])
                 owners.append(np.full(telling.sum(), k))
                 size += len(held[-1])
-            if held and (size >= 4096 or k == len(texts) - 1):
+            if held and (size >= BATCH or k == len(texts) - 1):
                 self._settle(worst, held, owners)
                 held, owners, size = [], [], 0
         if held:
@@ -207,8 +209,8 @@ class ToxicityModel:
 
     def _settle(self, worst: np.ndarray, held: list[np.ndarray], owners: list[np.ndarray]) -> None:
         numbers, owner, inputs = np.concatenate(held), np.concatenate(owners), np.array(self.inputs)
-        for k in range(0, len(numbers), 4096):
-            np.maximum.at(worst, owner[k:k + 4096], self.network.forward(inputs[numbers[k:k + 4096]])[0])
+        for k in range(0, len(numbers), BATCH):
+            np.maximum.at(worst, owner[k:k + BATCH], self.network.forward(inputs[numbers[k:k + BATCH]])[0])
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         if self.network is None:
@@ -224,9 +226,9 @@ def train_model(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     first, second = np.arange(len(labels)) % 2 == 0, np.arange(len(labels)) % 2 == 1
     if not all(0 < labels[half].sum() < half.sum() for half in (first, second)):
         return model
-    words = [{w.strip(MARKS)[:64] for w in texts[k].lower().split()} for k in np.flatnonzero(first)]
-    model.words = evidence(words, labels[first])
-    model.parts = evidence([{s for w in found for s in sequences(w)} for found in words], labels[first])
+    words = lambda: ({w.strip(MARKS)[:64] for w in texts[k].lower().split()} for k in np.flatnonzero(first))
+    model.words = evidence(words(), labels[first])
+    model.parts = evidence(({s for w in found for s in sequences(w)} for found in words()), labels[first])
     # A toxic text is learned from its most telling window, a clean one from that and some others.
     chosen, targets = [], []
     draw = np.random.default_rng(2)
@@ -239,6 +241,7 @@ def train_model(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     model.network = Network(3)
     model.network.train(np.array(model.inputs)[np.array(chosen)], np.array(targets))
     model.scale = _calibrate(model.logits([texts[k] for k in np.flatnonzero(second)]), labels[second])
+    model.known.clear()  # workers remember their own words
     return model
 
 
