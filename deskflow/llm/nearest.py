@@ -17,20 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sets of orthogonal directions; each set has one for every coordinate.
-DIRECTION_SETS = 1
+# Least number of directions; they come in orthogonal sets, one for every coordinate.
+DIRECTIONS = 64
 # Part of the directions in which a candidate must collide with the query.
 COLLISIONS = 0.85
 # Candidates verified per wanted neighbour and, at least, as part of a block.
-PER_NEIGHBOUR, PART = 10, 0.06
+PER_NEIGHBOUR, PART = 10, 0.045
 # The first window, as part of the range that holds half the projections, and
 # the factor by which windows widen until a block yields enough candidates.
-START, WIDEN = 1.0, 1.12
+START, WIDEN = 1.3, 1.08
 BLOCK_ROWS = 8192
 
 
 class _Block:
-    """One block of vectors with its sorted projections."""
+    """One block of fewer than 65536 vectors with its sorted projections."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, lines: np.ndarray, longest: float):
         self.ids, self.vectors = ids, vectors
@@ -38,25 +38,26 @@ class _Block:
         # nearest in this space have the largest inner products.
         rest = np.sqrt(np.maximum(0, longest ** 2 - (vectors ** 2).sum(axis=1)))
         projected = (np.column_stack([vectors, rest]) @ lines.T).T
-        self.order = np.argsort(projected, axis=1)
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
+        order = np.argsort(projected, axis=1)
+        self.sorted = np.take_along_axis(projected, order, axis=1)
+        # Where each vector stands in each sorted array.
+        self.places = np.empty(order.shape, np.uint16)
+        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=np.uint16)[None], axis=1)
         n = len(ids)
         self.start = max(1e-9, START * float(np.median(self.sorted[:, 3 * n // 4] - self.sorted[:, n // 4])))
 
     def nearest(self, query: np.ndarray, projected: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         n = len(self.ids)
-        wanted, need = min(n, max(PER_NEIGHBOUR * k, int(PART * n))), int(COLLISIONS * len(self.order))
-        collisions = np.zeros(n, np.int16)
-        windows = [(at, at) for at in map(np.searchsorted, self.sorted, projected)]
-        reach, found = self.start, np.zeros(0, int)
-        while len(found) < wanted and any(high - low < n for low, high in windows):
-            for d, (low, high) in enumerate(windows):
-                first, last = np.searchsorted(self.sorted[d], (projected[d] - reach, projected[d] + reach))
-                first, last = min(first, low), max(last, high)
-                collisions[self.order[d, first:low]] += 1
-                collisions[self.order[d, high:last]] += 1
-                windows[d] = first, last
+        wanted, need = min(n, max(PER_NEIGHBOUR * k, int(PART * n))), int(COLLISIONS * len(self.places))
+        reach = self.start
+        while True:
+            windows = np.array([np.searchsorted(values, (at - reach, at + reach)) for values, at in zip(self.sorted, projected)])
+            first, size = windows[:, :1].astype(np.uint16), (windows[:, 1:] - windows[:, :1])
+            # Unsigned differences wrap around, so one comparison tests both ends of a window.
+            collisions = (self.places - first < size.astype(np.uint16)).sum(axis=0, dtype=np.uint16)
             found = np.flatnonzero(collisions >= need)
+            if len(found) >= wanted or (size == n).all():
+                break
             reach *= WIDEN
         found = found[self.ids[found] != own]
         # Summed row by row, so that equal vectors get equal scores anywhere.
@@ -71,7 +72,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(whole & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, sets: int = DIRECTION_SETS, seed: int = 5,
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, directions: int = DIRECTIONS, seed: int = 5,
                     key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row of ``queries`` its ``k``
     rows of ``vectors`` with the largest inner product, ties to the smaller id.
@@ -92,7 +93,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, sets: i
         size, longest = 1, 1.0
     rows, asked = rows.filter(F.size("vector") == size), asked.filter(F.size("vector") == size)
     generator = np.random.default_rng(seed)
-    lines = np.concatenate([np.linalg.qr(generator.standard_normal((size + 1, size + 1)))[0] for _ in range(sets)])
+    lines = np.concatenate([np.linalg.qr(generator.standard_normal((size + 1, size + 1)))[0] for _ in range(-(-directions // (size + 1)))])
     blocks = max(1, -(-n // BLOCK_ROWS))
     # A block's own rows come first in its stream, then every query.
     stored = rows.dropDuplicates(["id"]).select(
@@ -119,7 +120,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, sets: i
                     yield answers(index, ids[s:e], parts[s:e])
 
     def answers(index: _Block, ids: np.ndarray, asked: np.ndarray) -> pa.RecordBatch:
-        found = [index.nearest(q, p, i, k) for i, q, p in zip(ids, asked, asked @ lines[:, :size].T)]
+        # A query's length changes no order, so it takes the common one.
+        scaled = asked * (longest / np.linalg.norm(asked, axis=1, keepdims=True))
+        found = [index.nearest(q, p, i, k) for i, q, p in zip(ids, asked, scaled @ lines[:, :size].T)]
         near, scores = map(np.concatenate, zip(*found))
         return pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(ids, [len(x) for x, _ in found])), pa.array(near), pa.array(scores)],
