@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.numbers import rounded_percent
 from deskflow.functions.text import js_trim
 from deskflow.operators.access import project_permissions
+from deskflow.operators.integrity import with_unknown_references
 from deskflow.operators.people import viewer_profiles
 from deskflow.operators.reports import count_if
 from deskflow.operators.ticket_changes import _next_ids
@@ -49,6 +50,16 @@ def _last(value: Column, when: Column | None = None) -> Column:
     return F.max_by(F.when(when, value), F.when(when, F.col("seq")))
 
 
+def _first_claims(judged: DataFrame, name: str, claims: Column, refusal: str, owner: Column | None = None) -> DataFrame:
+    """Refuse a valid request whose ``name`` an earlier valid one has claimed
+    for another row.  Requests refused for other reasons claim nothing."""
+    valid = claims & F.col("reason").isNull()
+    who = F.coalesce(owner, -F.col("seq")) if owner is not None else F.col("seq")
+    first = judged.filter(valid).groupBy(F.col(name).alias("__claimed")).agg(F.min_by(who, F.col("seq")).alias("__claimant"))
+    return judged.join(first, F.col(name) == F.col("__claimed"), "left").withColumn("reason", F.when(
+        valid & (who != F.col("__claimant")), refusal).otherwise(F.col("reason"))).drop("__claimed", "__claimant")
+
+
 def _any(cond: Column) -> Column:
     return F.max(F.when(cond, F.lit(True))).isNotNull()
 
@@ -72,9 +83,11 @@ def create_projects(t, requests: DataFrame) -> ChangeResult:
     Owner defaults to the actor, an unknown status to Planned and priority
     to Medium; progress is the leading integer clamped to 0..100, else 0.
     """
-    req = requests.dropDuplicates(["seq"]).join(_staff(t), "actor_id", "left")
+    req = with_unknown_references(requests.dropDuplicates(["seq"]), {
+        "owner": (F.col("owner_id"), t["users"]), "department": (F.col("department_id"), t["departments"])})
+    req = req.join(_staff(t), "actor_id", "left")
     reason = (F.when(F.col("is_admin").isNull(), "not staff")
-              .when(_blank(F.col("name")), "name required"))
+              .when(_blank(F.col("name")), "name required").otherwise(F.col("unknown_reference")))
     judged = req.withColumn("reason", reason)
     ok = judged.filter(F.col("reason").isNull())
     progress = F.coalesce(_leading_int(F.coalesce(_or_null(F.col("progress")), F.lit("0"))), F.lit(0))
@@ -116,10 +129,12 @@ def update_projects(t, requests: DataFrame) -> ChangeResult:
     """
     perms = project_permissions(t, requests.select("actor_id", "project_id").withColumnRenamed(
         "actor_id", "user_id").withColumn("task_id", F.lit(None).cast("bigint")))
-    req = requests.dropDuplicates(["seq"]).join(
+    req = with_unknown_references(requests.dropDuplicates(["seq"]), {
+        "owner": (F.col("owner_id"), t["users"]), "department": (F.col("department_id"), t["departments"])}).join(
         perms.select(F.col("user_id").alias("actor_id"), "project_id", "can_edit").distinct(),
         ["actor_id", "project_id"], "left")
-    judged = req.withColumn("reason", F.when(~F.coalesce(F.col("can_edit"), F.lit(False)), "not allowed"))
+    judged = req.withColumn("reason", F.when(~F.coalesce(F.col("can_edit"), F.lit(False)), "not allowed")
+                            .otherwise(F.col("unknown_reference")))
     ok = judged.filter(F.col("reason").isNull())
     agg = ok.groupBy("project_id").agg(
         _last(F.col("name"), ~_blank(F.col("name"))).alias("n_name"),
@@ -132,7 +147,7 @@ def update_projects(t, requests: DataFrame) -> ChangeResult:
         _last(_or_null(F.col("remarks"))).alias("n_remarks"),
         _last(F.col("owner_id").try_cast("bigint"), ~_blank(F.col("owner_id"))).alias("n_owner_id"),
         _last(F.col("department_id").try_cast("bigint"), ~_blank(F.col("department_id"))).alias("n_department_id"),
-        F.max("ts").alias("ts"),
+        _last(F.col("ts")).alias("ts"),
     )
     refresh = _progress_refresh(t["project_tasks"], agg.select("project_id", "ts"))
     p = t["projects"].withColumnRenamed("id", "project_id")
@@ -172,7 +187,7 @@ def apply_task_changes(t, changes: DataFrame) -> TaskChangeResult:
     ``completed_at`` when Completed and clear it otherwise.  Touched
     projects get their progress recomputed.
     """
-    ch = changes.dropDuplicates(["seq"])
+    ch = with_unknown_references(changes.dropDuplicates(["seq"]), {"assignee": (F.col("assigned_to"), t["users"])})
     perms = project_permissions(t, ch.select(F.col("actor_id").alias("user_id"), "project_id", "task_id"))
     tasks = t["project_tasks"]
     task_home = tasks.select(F.col("id").alias("task_id"), F.col("project_id").alias("__home"))
@@ -191,6 +206,7 @@ def apply_task_changes(t, changes: DataFrame) -> TaskChangeResult:
               "unknown task")
         .when((F.col("kind") == "create") & _blank(F.col("title")), "title required")
         .when((F.col("kind") == "status") & ~F.col("status").isin(*TASK_STATUSES), "invalid status")
+        .when(F.col("kind").isin("create", "edit"), F.col("unknown_reference"))
     )
     judged = j.withColumn("reason", reason)
     ok = judged.filter(F.col("reason").isNull())
@@ -207,7 +223,7 @@ def apply_task_changes(t, changes: DataFrame) -> TaskChangeResult:
     per_task = ok.filter(F.col("kind") != "create").groupBy("task_id").agg(
         _any(F.col("kind") == "delete").alias("deleted"),
         _any(is_edit).alias("edited"),
-        _last(F.trim(F.col("title")), is_edit & ~_blank(F.col("title"))).alias("n_title"),
+        _last(F.col("title"), is_edit & ~_blank(F.col("title"))).alias("n_title"),
         _last(_or_null(F.col("description")), is_edit).alias("n_description"),
         _last(_or_null(F.col("assigned_to")).try_cast("bigint"), is_edit).alias("n_assigned_to"),
         _last(_or_null(F.col("due_date")).try_cast("date"), is_edit).alias("n_due_date"),
@@ -230,7 +246,7 @@ def apply_task_changes(t, changes: DataFrame) -> TaskChangeResult:
     cols = tasks.columns
     new_tasks = (tasks.join(per_task.select(F.col("task_id").alias("id")), "id", "left_anti")
                  .unionByName(edited.select(*cols)).unionByName(created.select(*cols)))
-    touched = ok.groupBy("project_id").agg(F.max("ts").alias("ts"))
+    touched = ok.groupBy("project_id").agg(_last(F.col("ts")).alias("ts"))
     refresh = _progress_refresh(new_tasks, touched)
     p = t["projects"].join(refresh.withColumnRenamed("project_id", "id"), "id", "left")
     new_projects = p.withColumn("progress", F.coalesce("__progress", "progress")).withColumn(
@@ -248,7 +264,8 @@ def append_task_comments(t, comments: DataFrame) -> DataFrame:
     c = comments.dropDuplicates(["seq"])
     perms = project_permissions(t, c.select(F.col("actor_id").alias("user_id"), "project_id", "task_id"))
     ok = c.join(perms.withColumnRenamed("user_id", "actor_id").filter(F.col("can_change_task")),
-                ["actor_id", "project_id", "task_id"], "left_semi").filter(
+                ["actor_id", "project_id", "task_id"], "left_semi").join(
+        t["project_tasks"].select(F.col("id").alias("task_id"), "project_id"), ["task_id", "project_id"], "left_semi").filter(
         js_trim(F.col("comment")) != "")
     rows = ok.select("seq", "task_id", "project_id", F.col("actor_id").alias("user_id"),
                      js_trim(F.col("comment")).alias("comment"), F.col("ts").alias("created_at"))
@@ -265,14 +282,15 @@ def apply_member_changes(t, changes: DataFrame) -> ChangeResult:
 
     ``changes(seq, ts, actor_id, kind, project_id, member_id, user_id, role_in_project)``.
     """
-    ch = changes.dropDuplicates(["seq"])
+    ch = with_unknown_references(changes.dropDuplicates(["seq"]), {"user": (F.col("user_id"), t["users"])})
     perms = project_permissions(t, ch.select(F.col("actor_id").alias("user_id"), "project_id")
                                 .withColumn("task_id", F.lit(None).cast("bigint")))
     j = ch.join(perms.select(F.col("user_id").alias("actor_id"), "project_id", "can_edit").distinct(),
                 ["actor_id", "project_id"], "left")
     reason = (F.when(~F.coalesce(F.col("can_edit"), F.lit(False)), "not allowed")
               .when((F.col("kind") == "add") & _blank(F.col("user_id")), "user required")
-              .when(~F.col("kind").isin("add", "remove"), "unknown kind"))
+              .when(~F.col("kind").isin("add", "remove"), "unknown kind")
+              .when(F.col("kind") == "add", F.col("unknown_reference")))
     judged = j.withColumn("reason", reason)
     ok = judged.filter(F.col("reason").isNull())
     members = t["project_members"]
@@ -393,8 +411,6 @@ def apply_dimension_edits(t, table: str, changes: DataFrame) -> ChangeResult:
     taken = dim.groupBy(F.col("name").alias("__name")).agg(
         F.count(F.lit(1)).alias("__holders"), F.min("id").alias("__holder"))
     ch = ch.join(taken, "__name", "left")
-    first = ch.groupBy("__name").agg(F.min("seq").alias("__first"))
-    ch = ch.join(first, "__name", "left")
     reason = (
         F.when(F.col("__admin").isNull(), "not admin")
         .when(~F.col("kind").isin("create", "update"), "unknown kind")
@@ -404,9 +420,8 @@ def apply_dimension_edits(t, table: str, changes: DataFrame) -> ChangeResult:
         .when((F.col("__holders") > 1)
               | (F.col("__holder").isNotNull() & ~F.coalesce(F.col("__holder") == F.col("id"), F.lit(False))),
               "name taken")
-        .when(F.col("seq") != F.col("__first"), "name taken")
     )
-    judged = ch.withColumn("reason", reason)
+    judged = _first_claims(ch.withColumn("reason", reason), "__name", F.lit(True), "name taken", owner=F.col("id"))
     ok = judged.filter(F.col("reason").isNull())
     extra = {}
     if table == "ticket_categories":
@@ -441,38 +456,36 @@ def apply_user_changes(t, changes: DataFrame) -> ChangeResult:
     and deactivates when the active flag is absent.  Delete only
     deactivates and is refused on oneself.  Passwords are not handled.
     """
-    ch = changes.dropDuplicates(["seq"])
+    ch = with_unknown_references(changes.dropDuplicates(["seq"]).withColumn("username", js_trim(F.col("username"))), {
+        "role": (F.col("role_id"), t["roles"]), "department": (F.col("department_id"), t["departments"])})
     admins = viewer_profiles(t).filter(F.col("is_admin")).select(F.col("viewer_id").alias("actor_id"),
                                                                  F.lit(True).alias("__admin"))
     users = t["users"]
     taken = users.select(F.col("username").alias("__u"), F.lit(True).alias("__taken")).dropDuplicates(["__u"])
     j = ch.join(admins, "actor_id", "left").join(taken, F.col("username") == F.col("__u"), "left")
-    creates_seq = ch.filter(F.col("kind") == "create").groupBy(F.col("username").alias("__cu")).agg(
-        F.min("seq").alias("__first"))
-    j = j.join(creates_seq, F.col("username") == F.col("__cu"), "left")
     exists = users.select(F.col("id").alias("user_id"), F.lit(True).alias("__known"))
     j = j.join(exists, "user_id", "left")
     reason = (
         F.when(F.col("__admin").isNull(), "not admin")
         .when((F.col("kind") == "create") & (_blank(F.col("username")) | _blank(F.col("full_name"))
                                              | _blank(F.col("role_id"))), "username, name and role required")
-        .when((F.col("kind") == "create") & (F.col("__taken").isNotNull() | (F.col("seq") != F.col("__first"))),
-              "username taken")
+        .when((F.col("kind") == "create") & F.col("__taken").isNotNull(), "username taken")
         .when(F.col("kind").isin("update", "delete") & F.col("__known").isNull(), "unknown user")
         .when((F.col("kind") == "delete") & (F.col("user_id") == F.col("actor_id")), "cannot deactivate yourself")
         .when(~F.col("kind").isin("create", "update", "delete"), "unknown kind")
+        .when(F.col("kind") != "delete", F.col("unknown_reference"))
     )
-    judged = j.withColumn("reason", reason)
+    judged = _first_claims(j.withColumn("reason", reason), "username", F.col("kind") == "create", "username taken")
     ok = judged.filter(F.col("reason").isNull())
     creates = ok.filter(F.col("kind") == "create").select(
-        "seq", F.trim(F.col("username")).alias("username"), js_trim(F.col("full_name")).alias("full_name"),
+        "seq", "username", js_trim(F.col("full_name")).alias("full_name"),
         _or_null(F.col("email")).alias("email"), F.col("role_id").try_cast("bigint").alias("role_id"),
         _or_null(F.col("department_id")).try_cast("bigint").alias("department_id"),
         F.lit(True).alias("is_active"), F.col("ts").alias("created_at"))
     created = _next_ids(users, creates)
     is_update = F.col("kind") == "update"
     per_user = ok.filter(F.col("kind").isin("update", "delete")).groupBy("user_id").agg(
-        _last(js_trim(F.col("full_name")), is_update & ~_blank(F.col("full_name"))).alias("n_full_name"),
+        _last(F.col("full_name"), is_update & ~_blank(F.col("full_name"))).alias("n_full_name"),
         _last(F.col("role_id").try_cast("bigint"), is_update & ~_blank(F.col("role_id"))).alias("n_role_id"),
         _last(_or_null(F.col("email")), is_update).alias("n_email"),
         _last(_or_null(F.col("department_id")).try_cast("bigint"), is_update).alias("n_department_id"),
@@ -502,7 +515,7 @@ def user_change_audit(t, changes: DataFrame, result: ChangeResult) -> DataFrame:
     j = accepted.join(usernames, "user_id", "left")
     action = (F.when(F.col("kind") == "create", "user_create").when(F.col("kind") == "update", "user_update")
               .otherwise("user_deactivate"))
-    detail = F.when(F.col("kind") == "create", F.trim(F.col("username"))).otherwise(F.col("__uname"))
+    detail = F.when(F.col("kind") == "create", js_trim(F.col("username"))).otherwise(F.col("__uname"))
     ip = F.col("ip") if "ip" in changes.columns else F.lit(None).cast("string")
     return j.select("seq", F.col("actor_id").alias("user_id"), action.alias("action"), detail.alias("detail"),
                     ip.alias("ip"), F.col("ts").alias("created_at"))

@@ -1,49 +1,98 @@
-"""Change-application jobs over the request log (``ticket_commands``)."""
+"""Change-application jobs over the request log (``ticket_commands``).
+
+Each job writes the tables that its requests change to ``out`` (a new folder,
+by default one in the shared checkpoint folder) and returns what became of
+the requests.  Whole tables are written under their own name, rows that only
+get appended to a table under ``new/<table>``, and refused requests under
+``rejects``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskflow.operators import audit, replay, ticket_changes as tc
+from deskflow.session import scratch_root
 from deskflow.tables import read_tables
 
 
-def intake_tickets(spark: SparkSession, root: str) -> DataFrame:
+def save_changes(spark: SparkSession, job: str, out: str | None, **tables: DataFrame) -> str:
+    """Write each of ``tables`` below ``out``; names starting with ``new_`` hold appended rows."""
+    out = out or scratch_root(spark, job)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{out}/{name.replace('new_', 'new/', 1)}")
+    return out
+
+
+def _moved(tickets: DataFrame, changes: DataFrame, **columns: str) -> DataFrame:
+    """``tickets`` with the columns that ``changes`` sets on its ``ticket_id``s."""
+    late = changes.select(F.col("ticket_id").alias("__id"), *[F.col(c).alias(f"__{k}") for k, c in columns.items()])
+    joined = tickets.join(late, F.col("id") == F.col("__id"), "left")
+    return joined.select(*[F.coalesce(f"__{c}", c).alias(c) if c in columns else c for c in tickets.columns])
+
+
+def intake_tickets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = read_tables(spark, root)
-    return tc.intake_tickets(t, t["ticket_commands"]).tickets
+    done = tc.intake_tickets(t, t["ticket_commands"])
+    save_changes(spark, "intake", out, new_tickets=done.ticket_rows, new_ticket_activity_log=done.activity,
+                 new_audit_log=done.audit, new_notifications=done.notifications, rejects=done.rejects)
+    return done.tickets
 
 
-def claim_tickets(spark: SparkSession, root: str) -> DataFrame:
+def claim_tickets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = read_tables(spark, root)
-    return tc.claim_tickets(t, t["ticket_commands"]).claims
+    done = tc.claim_tickets(t, t["ticket_commands"])
+    save_changes(spark, "claims", out, tickets=done.tickets, new_ticket_activity_log=done.activity,
+                 notifications=done.notifications.select(*t["notifications"].columns))
+    return done.claims
 
 
-def apply_requester_updates(spark: SparkSession, root: str) -> DataFrame:
+def apply_requester_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = read_tables(spark, root)
-    return tc.apply_requester_updates(t, t["ticket_commands"]).changes
+    done = tc.apply_requester_updates(t, t["ticket_commands"])
+    tickets = _moved(t["tickets"], done.changes, status="status", closed_at="closed_at", updated_at="updated_at")
+    save_changes(spark, "requester-updates", out, tickets=tickets, new_ticket_activity_log=done.activity, rejects=done.rejects)
+    return done.changes
 
 
-def append_comments(spark: SparkSession, root: str) -> DataFrame:
+def append_comments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = read_tables(spark, root)
-    return tc.append_comments(t, t["ticket_commands"]).comments
+    done = tc.append_comments(t, t["ticket_commands"])
+    save_changes(spark, "comments", out, new_ticket_comments=done.comment_rows, new_ticket_activity_log=done.activity,
+                 tickets=_moved(t["tickets"], done.ticket_updates, updated_at="updated_at"))
+    return done.comments
 
 
-def mark_notifications_read(spark: SparkSession, root: str) -> DataFrame:
+def mark_notifications_read(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = read_tables(spark, root)
-    return tc.mark_notifications_read(t, t["ticket_commands"])
+    marked = tc.mark_notifications_read(t, t["ticket_commands"])
+    read = marked.select("id", F.col("is_read").alias("__read"))
+    stored = t["notifications"].join(read, "id").withColumn("is_read", F.col("__read")).select(*t["notifications"].columns)
+    save_changes(spark, "notification-reads", out, notifications=stored)
+    return marked
 
 
 def apply_staff_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Staff update requests replayed per ticket; one result row per request."""
+    """One row per staff update request: its outcome, the reason if it was
+    refused, and the activity it logged."""
     t = read_tables(spark, root)
-    staff_updates = tc.staff_commands(t, t["ticket_commands"])
-    return replay.replay_tickets(t, staff_updates, kinds=("update",)).changed
+    done = replay.replay_tickets(t, tc.staff_commands(t, t["ticket_commands"]), kinds=("update",))
+    logged = done.activity.groupBy("seq").agg(F.sort_array(F.collect_list(F.struct("action", "detail"))).alias("activity"))
+    return done.results.join(logged, "seq", "left")
 
 
 def replay_ticket_commands(spark: SparkSession, root: str) -> DataFrame:
-    """Final state of every ticket after all claim, update and comment requests."""
+    """All claims, updates and comments replayed: a row per final ticket,
+    activity and refused request, told apart by ``record``."""
     t = read_tables(spark, root)
-    return replay.replay_tickets(t, t["ticket_commands"]).tickets
+    done = replay.replay_tickets(t, t["ticket_commands"])
+    parts = {"ticket": done.tickets, "activity": done.activity, "reject": done.results.filter("outcome IN ('rejected', 'lost')")}
+    rows = [part.select(F.lit(name).alias("record"), F.struct(*part.columns).alias(name)) for name, part in parts.items()]
+    whole = rows[0]
+    for more in rows[1:]:
+        whole = whole.unionByName(more, allowMissingColumns=True)
+    return whole
 
 
 def derive_audit_log(spark: SparkSession, root: str) -> DataFrame:

@@ -148,6 +148,54 @@ def test_user_changes_and_audit(spark, t):
     assert sorted((r.action, r.detail) for r in audit.collect()) == [("user_create", "neo"), ("user_update", "uma")]
 
 
+def test_usernames_stay_unique(spark, t):
+    cols = "seq long, ts timestamp_ntz, actor_id long, kind string, user_id long, username string, " \
+           "full_name string, email string, role_id string, department_id string, is_active string"
+    req = spark.createDataFrame([
+        (1, TS, 1, "create", None, " ada ", "Ada again", None, "3", None, "1"),   # taken once trimmed
+        (2, TS, 2, "create", None, "neo", "Not allowed", None, "3", None, "1"),   # not admin: claims nothing
+        (3, TS, 1, "create", None, "neo", "No role", None, "9", None, "1"),       # unknown role: claims nothing
+        (4, TS, 1, "create", None, "neo ", "Neo", None, "3", None, "1"),
+        (5, TS, 1, "create", None, "neo", "Late", None, "3", None, "1"),
+        (6, TS, 1, "update", 4, None, "Uma", None, "3", "77", "1"),               # unknown department
+    ], cols)
+    res = pc.apply_user_changes(t, req)
+    assert {r.seq: r.reason for r in res.rejects.collect()} == {
+        1: "username taken", 2: "not admin", 3: "unknown role", 5: "username taken", 6: "unknown department"}
+    assert [r.full_name for r in res.table.filter("username = 'neo'").collect()] == ["Neo"]
+    assert res.table.select("username").distinct().count() == res.table.count()
+
+
+def test_dimension_rows_keep_their_own_name(spark, t):
+    cols = "seq long, actor_id long, kind string, id long, name string, description string, is_active string"
+    req = spark.createDataFrame([
+        (1, 4, "create", None, "New", None, None),          # not admin: claims nothing
+        (2, 1, "update", 1, "IT", "kept its name", None),
+        (3, 1, "create", None, "New", None, None),
+        (4, 1, "update", 2, "New", None, None),             # claimed by the request before
+    ], cols)
+    res = pc.apply_dimension_edits(t, "departments", req)
+    assert {r.seq for r in res.rejects.collect()} == {1, 4}
+    assert {r.name: r.description for r in res.table.collect()}["IT"] == "kept its name"
+
+
+def test_task_comments_need_the_tasks_own_project(spark, t):
+    req = spark.createDataFrame([(1, TS, 3, 10, 100, " ok "), (2, TS, 3, 11, 100, "wrong project"), (3, TS, 3, 10, 100, " ")],
+                                "seq long, ts timestamp_ntz, actor_id long, project_id long, task_id long, comment string")
+    assert [(r.seq, r.comment) for r in pc.append_task_comments(t, req).collect()] == [(1, "ok")]
+
+
+def test_unknown_references_are_refused(spark, t):
+    tasks = spark.createDataFrame([(1, TS, 1, "create", 10, None, "A", None, "77", None, None), (2, TS, 1, "create", 10, None, "B", None, "3", None, None)],
+                                  "seq long, ts timestamp_ntz, actor_id long, kind string, project_id long, task_id long, title string,"
+                                  " description string, assigned_to string, due_date string, status string")
+    assert [(r.seq, r.reason) for r in pc.apply_task_changes(t, tasks).rejects.collect()] == [(1, "unknown assignee")]
+    members = spark.createDataFrame([(1, TS, 1, "add", 10, None, "77", None), (2, TS, 1, "add", 10, None, "3", None)],
+                                    "seq long, ts timestamp_ntz, actor_id long, kind string, project_id long, member_id long,"
+                                    " user_id string, role_in_project string")
+    assert [(r.seq, r.reason) for r in pc.apply_member_changes(t, members).rejects.collect()] == [(1, "unknown user")]
+
+
 def test_dimension_edits(spark, t):
     cols = "seq long, actor_id long, kind string, id long, name string, description string, is_active string"
     req = spark.createDataFrame([
@@ -179,4 +227,4 @@ def test_upsert_modes(spark):
     last = {r.key: r.value for r in pc.upsert(cur, ch, ["key"], "replace").collect()}
     assert last == {"a": "y", "b": "2", "c": "z"}
     kept = {r.key: r.value for r in pc.upsert(cur, ch, ["key"], "ignore").collect()}
-    assert kept == {"a": "1", "b": "2", "c": ""} or kept == {"a": "1", "b": "2", "c": None}
+    assert kept == {"a": "1", "b": "2", "c": None}

@@ -39,8 +39,15 @@ def test_intake_numbers_ids_and_defaults(spark, sf01):
     assert res.activity.count() == len(rows)
 
 
-def _sequential_model(tickets, commands, users, staff_ids):
+def _refers_to_nothing(payload, ids):
+    """Whether an id that the request sent names no row."""
+    sent = {field: (payload[field] or "").strip() for field in ids}
+    return any(payload[field] and not (sent[field].isdigit() and int(sent[field]) in ids[field]) for field in ids)
+
+
+def _sequential_model(tickets, commands, users, staff_ids, categories=(), departments=()):
     """A plain-Python replay over all requests, one ticket at a time."""
+    ids = {"assigned_to": set(users), "category_id": set(categories), "department_id": set(departments)}
     state = {r["id"]: dict(r) for r in tickets}
     activity = []
     seen = set()
@@ -68,7 +75,7 @@ def _sequential_model(tickets, commands, users, staff_ids):
                 if st == "Closed":
                     tk["closed_at"] = c["ts"]
                 activity.append((tk["id"], "status_change"))
-        else:
+        elif not _refers_to_nothing(c["payload"], ids):
             st, pr = c["payload"]["status"], c["payload"]["priority"]
             statuses = ("New", "Open", "Pending", "In Progress", "Waiting for User", "Resolved", "Closed",
                         "Cancelled")
@@ -120,10 +127,92 @@ def _odd_fixture(spark):
         "roles": spark.createDataFrame(roles, SCHEMAS["roles"]),
         "tickets": spark.createDataFrame(tickets, SCHEMAS["tickets"]),
         "ticket_commands": spark.createDataFrame(cmds, SCHEMAS["ticket_commands"]),
+        "departments": spark.createDataFrame([(1, "IT", None, ts)], SCHEMAS["departments"]),
+        "ticket_categories": spark.createDataFrame([(1, "Hardware", None, True)], SCHEMAS["ticket_categories"]),
     })
     return t
 
 
+def _requests(spark, *rows):
+    """Made-up requests ``(seq, actor, kind, ticket, payload fields)``, a minute apart."""
+    fields = SCHEMAS["ticket_commands"]["payload"].dataType.names
+    return spark.createDataFrame(
+        [(seq, dt.datetime(2026, 1, 1, 9, seq), actor, "192.0.2.1", kind, ticket, tuple(sent.get(f) for f in fields))
+         for seq, actor, kind, ticket, sent in rows], SCHEMAS["ticket_commands"])
+
+
+def test_audit_follows_the_whole_replay(spark):
+    from deskflow.operators import audit
+
+    t = _odd_fixture(spark)
+    cmds = _requests(
+        spark, (1, 3, "update", 10, {"status": "Resolved", "resolution_notes": "done"}), (2, 2, "update", 10, {"status": "Open"}),
+        (3, 3, "update", 10, {"status": "Resolved"}))  # refused: the requester has reopened the ticket
+    rows = audit.derive_audit_log(t, cmds).collect()
+    assert [(r.seq, r.action, r.detail, r.ip) for r in rows] == [(1, "ticket_update", "TKT-2026-00001", "192.0.2.1")]
+
+
+def test_staff_updates_field_by_field(spark):
+    t = _odd_fixture(spark)
+    cmds = _requests(
+        spark, (1, 3, "update", 10, {"assigned_to": "77", "priority": "High"}),  # no such user: refused as a whole
+        (2, 3, "update", 10, {"assigned_to": "1", "priority": "nonsense", "due_date": "2026-02-01"}),
+        (3, 3, "update", 10, {"assigned_to": "", "due_date": "", "category_id": "1", "department_id": "9"}),
+        (4, 3, "update", 10, {"assigned_to": "", "due_date": "", "category_id": "1"}),
+        (5, 3, "update", 10, {"priority": "Low"}))
+    done = replay.replay_tickets(t, cmds)
+    assert {r.seq: (r.outcome, r.reason) for r in done.results.collect()} == {
+        1: ("rejected", "unknown assignee"), 2: ("accepted", None), 3: ("rejected", "unknown department"),
+        4: ("accepted", None), 5: ("accepted", "no change")}
+    assert sorted((r.seq, r.action, r.detail) for r in done.activity.collect()) == [
+        (2, "assignment", "Assigned to Ada Admin"), (2, "due_date", "Due date set to 2026-02-01"),
+        (4, "assignment", "Assigned to Unassigned"), (4, "due_date", "Due date set to none")]
+    ticket = done.tickets.filter("id = 10").first()
+    assert (ticket.assigned_to, ticket.due_date, ticket.category_id, ticket.updated_at.minute) == (None, None, 1, 4)
+
+
+def test_only_changing_updates_are_announced(spark):
+    from deskflow.streaming import feeds
+
+    t = _odd_fixture(spark)
+    logged = [(1, 3, "update", 10, {"priority": "High"}), (1, 3, "update", 10, {"priority": "High"}),  # logged twice
+              (2, 3, "update", 10, {"priority": "High"}), (3, 3, "update", 10, {"status": "Resolved"}),
+              (4, 2, "update", 10, {"status": "Open"})]
+    updates = replay.changing_updates(replay.replay_tickets(t, _requests(spark, *logged)))
+    none = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("notifications", "tickets", "ticket_comments")}
+    watchers = spark.createDataFrame([(1, "admin", 10), (2, "user", 10), (3, "it_staff", 11)], "user_id bigint, role string, watched_ticket_id bigint")
+    sent = feeds.route_change_events(feeds.change_events(*none.values(), updates), watchers).collect()
+    assert sorted((r.recipient_id, r.type, r.ticket_id, r.at.minute) for r in sent) == [
+        (1, "ticket_update", 10, 1), (2, "ticket_update", 10, 1)]
+
+
+@pytest.mark.parametrize("job, written", [
+    ("intake_tickets", ["new/tickets", "new/ticket_activity_log", "new/audit_log", "new/notifications", "rejects"]),
+    ("claim_tickets", ["tickets", "new/ticket_activity_log", "notifications"]),
+    ("apply_requester_updates", ["tickets", "new/ticket_activity_log", "rejects"]),
+    ("append_comments", ["tickets", "new/ticket_comments", "new/ticket_activity_log"]),
+    ("mark_notifications_read", ["notifications"])])
+def test_jobs_write_what_they_change(spark, sf001, tmp_path, job, written):
+    from deskflow.plans import changes
+
+    returned = getattr(changes, job)(spark, sf001, str(tmp_path / "out"))
+    t = read_tables(spark, sf001)
+    rows = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name in written}
+    for name in written:
+        if name in SCHEMAS:  # a whole table, changed in place
+            assert rows[name].columns == t[name].columns and rows[name].count() == t[name].count()
+    if job == "claim_tickets":
+        won = returned.filter("outcome = 'won'").select(F.col("ticket_id").alias("id"), F.col("actor_id").alias("assigned_to"))
+        assert won.count() and won.exceptAll(rows["tickets"].select("id", "assigned_to")).count() == 0
+    if job == "apply_requester_updates":
+        want = returned.select(F.col("ticket_id").alias("id"), "status", "updated_at")
+        assert want.exceptAll(rows["tickets"].select("id", "status", "updated_at")).count() == 0
+    if job == "mark_notifications_read":
+        assert returned.select("id", "is_read").exceptAll(rows["notifications"].select("id", "is_read")).count() == 0
+    if job in ("intake_tickets", "append_comments"):
+        assert rows[written[0] if job == "intake_tickets" else "new/ticket_comments"].count() == returned.count()
+
+
 def test_replay_matches_sequential_model_on_odd_rows(spark):
     t = _odd_fixture(spark)
     res = replay.replay_tickets(t, t["ticket_commands"])
@@ -160,7 +249,7 @@ def test_replay_on_sample_equals_model(spark, sf001):
     staff = {u for u, r in users.items() if roles.get(r["role_id"]) in ("admin", "it_staff")}
     model, activity = _sequential_model([r.asDict() for r in t["tickets"].collect()],
                                         [r.asDict(recursive=True) for r in t["ticket_commands"].collect()],
-                                        users, staff)
+                                        users, staff, *({r.id for r in t[name].collect()} for name in ("ticket_categories", "departments")))
     got = {r.id: r.asDict() for r in res.tickets.collect()}
     assert set(got) == set(model)
     for tid, want in model.items():
