@@ -22,7 +22,7 @@ DIRECTIONS = 64
 # Part of the directions in which a candidate must collide with the query.
 COLLISIONS = 0.85
 # Candidates verified per wanted neighbour and, at least, as part of a block.
-PER_NEIGHBOUR, PART = 10, 0.045
+PER_NEIGHBOUR, PART = 15, 0.045
 # The first window, as part of the range that holds half the projections, and
 # the factor by which windows widen until a block yields enough candidates.
 START, WIDEN = 1.3, 1.08
