@@ -43,9 +43,9 @@ class Template:
 
     def read(self, turn: str) -> tuple[str, str]:
         """Role and text of one formatted turn."""
-        escaped = r"(?:\\.|[^\\])"
+        escaped = r"[^\\]*(?:\\.[^\\]*)*"
         found = re.fullmatch(
-            rf"(?s){re.escape(self.opening)}((?:\\.|[^\\:])*){re.escape(self.named)}({escaped}*){re.escape(self.closing)}", turn)
+            rf"(?s){re.escape(self.opening)}((?:\\.|[^\\:])*){re.escape(self.named)}({escaped}){re.escape(self.closing)}", turn)
         if not found:
             raise ValueError("not a formatted turn")
         roles = {label: role for role, label in self.labels.items()}
