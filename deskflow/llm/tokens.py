@@ -9,7 +9,9 @@ pre-tokens are then counted by a table lookup and only the rest is merged.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 import regex
@@ -23,8 +25,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The split rule of byte-level BPE vocabularies.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Merged pre-tokens remembered per Python worker; beyond it they are merged again.
-REMEMBERED = 250_000
+# Merged pre-tokens that a Python worker gathers before it forgets those not
+# used since the last time, and the longest it remembers in characters.
+REMEMBERED, REMEMBERED_CHARS = 400_000, 64
 # Long texts are encoded in pieces of about so many characters.
 PIECE_CHARS = 200_000
 
@@ -34,6 +37,36 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+@cache
+def _basic_pattern() -> re.Pattern:
+    """``PRETOKEN`` for texts of the Basic Multilingual Plane, with the classes
+    spelled out: the standard library searches such sets faster."""
+    plane = "".join(chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000)
+    letters, numbers, spaces = ("".join(f"{run[0]}-{run[-1]}" for run in regex.findall(kind, plane))
+                                for kind in (r"\p{L}+", r"\p{N}+", r"\s+"))
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+                      f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+class _TokenIds(dict):
+    """Ids by pre-token: the proved whole tokens, and the others as they get merged."""
+
+    def __init__(self, whole: dict[str, bytes], merge: Callable[[str], bytes]):
+        super().__init__(whole)
+        self.whole, self.merge = whole, merge
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or self.merge(word)
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= len(self.whole) + REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+                self.update(self.whole)
+            self[word] = ids
+        return ids
+
+
 def _byte_letters() -> list[str]:
     """The character that stands for each byte in the vocabulary: printable
     Latin-1 bytes stand for themselves, the others are numbered from 256."""
@@ -73,7 +106,7 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         "tokenizer": tokenizer,
         "special": {t.content: number for number, t in special.items()},
         "whole": {text: number.to_bytes(4, "little") for text, number in whole_tokens(tokenizer).items()},
-        "merged": {}, "known_characters": {},
+        "known_characters": {},
     })
 
 
@@ -86,9 +119,12 @@ class Encoder:
 
     def __init__(self, shared: dict):
         self.tokenizer, self.special = shared["tokenizer"], shared["special"]
-        self.whole, self.merged, self.known = shared["whole"], shared["merged"], shared["known_characters"]
-        self.pattern = regex.compile(PRETOKEN)
-        self.letters = _byte_letters()
+        self.known = shared["known_characters"]
+        self.pattern, self.basic = regex.compile(PRETOKEN), _basic_pattern()
+        self.letters = dict(enumerate(_byte_letters()))
+        if "found" not in shared:
+            shared["found"] = _TokenIds(shared["whole"], self._merge)
+        self.found = shared["found"]
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def ids(self, text: str) -> bytes:
@@ -108,26 +144,18 @@ class Encoder:
                     yield self._piece(piece)
 
     def _piece(self, text: str) -> bytes:
-        if not text.isascii() and not all(map(self._same_class, set(text))):
-            encoded = self.tokenizer.encode(text, add_special_tokens=False)
-            return b"".join(i.to_bytes(4, "little") for i in encoded.ids)
-        words = self.pattern.findall(text)
-        found = list(map(self.whole.get, words))
-        if None in found:
-            merged = self.merged
-            if len(merged) > REMEMBERED:
-                merged.clear()
-            for k, ids in enumerate(found):
-                if ids is None:
-                    word = words[k]
-                    ids = merged.get(word)
-                    if ids is None:
-                        ids = merged[word] = self._merge(word)
-                    found[k] = ids
-        return b"".join(found)
+        pattern = self.basic
+        if not text.isascii():
+            characters = set(text)
+            if not all(map(self._same_class, characters)):
+                encoded = self.tokenizer.encode(text, add_special_tokens=False)
+                return b"".join(i.to_bytes(4, "little") for i in encoded.ids)
+            if max(characters) > "\uffff":
+                pattern = self.pattern
+        return b"".join(map(self.found.__getitem__, pattern.findall(text)))
 
     def _merge(self, word: str) -> bytes:
-        entry = "".join([self.letters[b] for b in word.encode()])
+        entry = word.encode().decode("latin-1").translate(self.letters)
         return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(entry)])
 
     def _same_class(self, char: str) -> bool:
