@@ -12,6 +12,7 @@ a group from each input partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +23,6 @@ from deskflow.session import reliable_checkpoint
 
 _PID, _LOCAL = "__ord_pid", "__ord_local"
 
-# Above this many rows the "all" side of a pairing is not broadcast.
-BROADCAST_PAIR_ROWS = 200_000
-# Rows of the "all" side per bucket when pairing without a broadcast.
-PAIR_BUCKET_ROWS = 50_000
-
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -114,20 +110,18 @@ def pair_all(rows: DataFrame, every: DataFrame, condition: Column | None = None)
     product behind fan-out and "staff see everything"), keeping pairs where
     ``condition`` holds.  The two sides must not share column names.
 
-    ``every`` is split into buckets of about ``PAIR_BUCKET_ROWS`` rows and
-    each row of ``rows`` is copied once per bucket, so the product is an
-    equi-join on the bucket number spread over many tasks.  ``every`` is
-    counted first and broadcast only when it has at most
-    ``BROADCAST_PAIR_ROWS`` rows; otherwise both sides are shuffled on the
-    bucket.
+    Both sides are dealt into parts by a hash of their rows, and each row is
+    copied once for every part of the other side.  The product is then an
+    equi-join on the pair of parts: about two pairs of parts for each shuffle
+    partition, none holding a whole side.
     """
-    n = every.count()
-    buckets = max(1, -(-n // PAIR_BUCKET_ROWS))
-    every_b = every.withColumn(
-        "__pair_bucket", F.pmod(F.xxhash64(*every.columns), F.lit(buckets)).cast("int")
-    )
-    rows_b = rows.withColumn("__pair_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    if n <= BROADCAST_PAIR_ROWS:
-        every_b = F.broadcast(every_b)
-    joined = rows_b.join(every_b, "__pair_bucket", "inner").drop("__pair_bucket")
+    parts = math.ceil(math.sqrt(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    others = F.sequence(F.lit(0), F.lit(parts - 1))
+
+    def part(side: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(*side.columns), F.lit(parts)).cast("int")
+
+    left = rows.withColumn("__pair_bucket", F.explode(F.transform(others, lambda k: part(rows) * parts + k)))
+    right = every.withColumn("__pair_bucket", F.explode(F.transform(others, lambda k: k * parts + part(every))))
+    joined = left.join(right, "__pair_bucket", "inner").drop("__pair_bucket")
     return joined.filter(condition) if condition is not None else joined

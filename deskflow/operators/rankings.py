@@ -86,8 +86,7 @@ def list_tickets(t, k: int = 500, mine: bool = False, status: str | None = None,
 
     Staff without ``mine`` all see the same list, so it is computed once as a
     distributed top-k, named once and paired with the staff viewers;
-    requesters (and staff with ``mine``) get a per-viewer top-k over an
-    equi-join.
+    requesters (and staff with ``mine``) meet only the k newest of their own.
     """
     matching = search_tickets(
         filter_tickets(t["tickets"], status, priority, category_id, department_id, assigned_to), text or ""
@@ -97,13 +96,15 @@ def list_tickets(t, k: int = 500, mine: bool = False, status: str | None = None,
     cols = ["viewer_id", "pos", "ticket_id", "ticket_number", "title", "status", "priority", "category_name",
             "department_name", "requester_name", "assignee_name"]
     viewers = viewer_profiles(t)
-    own = viewers.filter(~F.col("is_staff")).select("viewer_id").join(
-        matching, F.col("requester_id") == F.col("viewer_id"), "inner")
-    parts = [with_ticket_names(t, top_k_per_group(own, ["viewer_id"], order, k))]
+
+    def newest_of(people: DataFrame, column: str) -> DataFrame:
+        top = top_k_per_group(matching.filter(F.col(column).isNotNull()), [column], order, k)
+        return with_ticket_names(t, people.join(top, F.col(column) == F.col("viewer_id"), "inner"))
+
+    parts = [newest_of(viewers.filter(~F.col("is_staff")).select("viewer_id"), "requester_id")]
     staff = viewers.filter(F.col("is_staff")).select("viewer_id")
     if mine:
-        assigned = staff.join(matching, F.col("assigned_to") == F.col("viewer_id"), "inner")
-        parts.append(with_ticket_names(t, top_k_per_group(assigned, ["viewer_id"], order, k)))
+        parts.append(newest_of(staff, "assigned_to"))
     else:
         # One shared list of at most k rows: names are looked up once, then it is paired with the staff.
         shared = top_k(matching, order, k).join(category_names(t), "category_id", "left").join(

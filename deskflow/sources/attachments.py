@@ -93,12 +93,24 @@ def ingest_attachments(t, manifest: DataFrame, files: DataFrame, existing: DataF
     return IngestResult(attachments, judged.select("upload_id", "path", "reason"), activity)
 
 
-def attachment_contents(t, attachments: DataFrame, requests: DataFrame, files: DataFrame) -> DataFrame:
+def store_files(attachments: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Write the accepted files' bytes to ``folder`` (a new one) under their
+    stored names, and return them as read back: ``stored_name, content``.
+
+    The store is one table: a folder of millions of single files is slow to
+    list, and a table is written and read by many tasks at once.
+    """
+    attachments.select("stored_name", "path").join(files.select("path", "content"), "path", "inner").select(
+        "stored_name", "content").write.parquet(folder)
+    return attachments.sparkSession.read.parquet(folder)
+
+
+def attachment_contents(t, attachments: DataFrame, requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Bytes and original name per request ``(seq, actor_id, ticket_id,
     attachment_id)`` whose attachment belongs to that ticket and whose
-    requester may see the ticket; ``files`` maps the stored path to bytes."""
+    requester may see the ticket; ``stored`` holds the bytes by stored name."""
     allowed = _visible(t, requests)
-    a = attachments.select(F.col("id").alias("attachment_id"), "ticket_id", "original_name", "path")
+    a = attachments.select(F.col("id").alias("attachment_id"), "ticket_id", "original_name", "stored_name")
     return allowed.join(a, ["attachment_id", "ticket_id"], "inner").join(
-        files.select("path", "content"), "path", "inner").select(
+        stored.select("stored_name", "content"), "stored_name", "inner").select(
         "seq", "actor_id", "ticket_id", "attachment_id", "original_name", "content")

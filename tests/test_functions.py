@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from deskflow.functions import ordering
 from deskflow.functions.dates import elapsed_days
 from deskflow.functions.numbers import rounded_percent
 from deskflow.functions.ordering import ordinal, pair_all
@@ -78,16 +77,15 @@ def test_ordinal_matches_row_number_under_skew(spark):
     assert sorted(r.pos for r in flat.collect()) == list(range(1, 5001))
 
 
-def test_pair_all_paths_agree(spark, monkeypatch):
+def test_pair_all_gives_every_pair_once(spark):
     rows = spark.createDataFrame([(i, i % 5) for i in range(40)], "ticket_id long, requester_id long")
     every = spark.createDataFrame([(u,) for u in range(12)], "user_id long")
     cond = F.col("user_id") != F.col("requester_id")
-    small = {tuple(r) for r in pair_all(rows, every, cond).select("ticket_id", "user_id").collect()}
-    monkeypatch.setattr(ordering, "BROADCAST_PAIR_ROWS", 3)
-    monkeypatch.setattr(ordering, "PAIR_BUCKET_ROWS", 4)
-    bucketed = {tuple(r) for r in pair_all(rows, every, cond).select("ticket_id", "user_id").collect()}
-    brute = {(t, u) for t in range(40) for u in range(12) if u != t % 5}
-    assert small == bucketed == brute
+    paired = pair_all(rows, every, cond)
+    parts = pair_all(rows, every.withColumnRenamed("user_id", "other"))
+    assert parts.count() == 40 * 12
+    got = [tuple(r) for r in paired.select("ticket_id", "user_id").collect()]
+    assert sorted(got) == [(t, u) for t in range(40) for u in range(12) if u != t % 5]
 
 
 def test_rank_by_unique_key_matches_row_number(spark):

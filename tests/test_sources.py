@@ -117,6 +117,14 @@ def test_ingest_rules(spark, sf001):
     rejected = {r.upload_id for r in res.rejects.collect()}
     assert rejected == {2, 3, 4}
     assert [r.detail for r in res.activity.collect()] == ["2 file(s) uploaded"]
+    kept = att.store_files(res.attachments, files, os.path.join(folder, "stored"))
+    assert {r.stored_name: len(r.content) for r in kept.collect()} == {r.stored_name: r.size_bytes for r in stored}
+    # The requester may read both files; a user that does not exist may read none.
+    requests = spark.createDataFrame(
+        [(seq, actor, ticket.id, r.id) for seq, actor in ((1, ticket.requester_id), (2, -5)) for r in stored],
+        "seq long, actor_id long, ticket_id long, attachment_id long")
+    served = att.attachment_contents(t, res.attachments, requests, kept).collect()
+    assert sorted((r.seq, r.original_name, len(r.content)) for r in served) == [(1, "a report (1).txt", 10), (1, "b.png", 20)]
 
 
 def test_same_rows_counts_copies(spark):
