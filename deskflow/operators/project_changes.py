@@ -509,13 +509,13 @@ def apply_user_changes(t, changes: DataFrame) -> ChangeResult:
 
 def user_change_audit(t, changes: DataFrame, result: ChangeResult) -> DataFrame:
     """Audit rows for accepted user requests: ``user_create``, ``user_update``
-    and ``user_deactivate``, each with the username as detail."""
+    and ``user_deactivate``, each with the username (for a new user as sent) as detail."""
     accepted = changes.dropDuplicates(["seq"]).join(result.rejects.select("seq"), "seq", "left_anti")
     usernames = t["users"].select(F.col("id").alias("user_id"), F.col("username").alias("__uname"))
     j = accepted.join(usernames, "user_id", "left")
     action = (F.when(F.col("kind") == "create", "user_create").when(F.col("kind") == "update", "user_update")
               .otherwise("user_deactivate"))
-    detail = F.when(F.col("kind") == "create", js_trim(F.col("username"))).otherwise(F.col("__uname"))
+    detail = F.when(F.col("kind") == "create", F.col("username")).otherwise(F.col("__uname"))
     ip = F.col("ip") if "ip" in changes.columns else F.lit(None).cast("string")
     return j.select("seq", F.col("actor_id").alias("user_id"), action.alias("action"), detail.alias("detail"),
                     ip.alias("ip"), F.col("ts").alias("created_at"))

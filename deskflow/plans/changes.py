@@ -1,4 +1,4 @@
-"""Change-application jobs over the request log (``ticket_commands``).
+"""Change-application jobs over the request logs.
 
 Each job writes the tables that its requests change to ``out`` (a new folder,
 by default one in the shared checkpoint folder) and returns what became of
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.operators import audit, replay, ticket_changes as tc
+from deskflow.operators import audit, project_changes as pc, replay, requests, ticket_changes as tc
 from deskflow.session import scratch_root
 from deskflow.tables import read_tables
 
@@ -97,9 +97,10 @@ def replay_ticket_commands(spark: SparkSession, root: str) -> DataFrame:
 
 def derive_audit_log(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
-    return audit.derive_audit_log(t, t["ticket_commands"])
+    asked = requests.user_changes(t["project_commands"])
+    users = pc.user_change_audit(t, asked, pc.apply_user_changes(t, asked))
+    return audit.derive_audit_log(t, t["ticket_commands"], users, audit.sign_in_audit(t, t["sign_ins"]))
 
 
 def audit_trail(spark: SparkSession, root: str) -> DataFrame:
-    t = read_tables(spark, root)
-    return audit.audit_trail(t, audit.derive_audit_log(t, t["ticket_commands"]))
+    return audit.audit_trail(read_tables(spark, root), derive_audit_log(spark, root))

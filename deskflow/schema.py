@@ -22,6 +22,12 @@ PAYLOAD_FIELDS = (
     "category_id", "department_id", "resolution_notes", "body", "is_internal",
 )
 
+REQUEST_FIELDS = (
+    "name", "title", "description", "status", "priority", "owner_id", "department_id", "start_date",
+    "target_date", "progress", "remarks", "assigned_to", "due_date", "comment", "user_id",
+    "role_in_project", "username", "full_name", "email", "role_id", "is_active",
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "roles": _struct(("id", L), ("name", S), ("description", S)),
     "departments": _struct(("id", L), ("name", S), ("description", S), ("created_at", TS)),
@@ -66,8 +72,14 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Tables the application writes but that are not part of the raw export.
+# Further logs, and tables the application writes, that snapshots and loads leave out.
 EXTRA_SCHEMAS: dict[str, T.StructType] = {
+    "project_commands": _struct(
+        ("seq", L), ("ts", TS), ("actor_id", L), ("ip", S), ("kind", S), ("project_id", L), ("task_id", L),
+        ("member_id", L), ("user_id", L), ("department_id", L), ("category_id", L),
+        ("payload", _struct(*[(f, S) for f in REQUEST_FIELDS])),
+    ),
+    "sign_ins": _struct(("id", L), ("ts", TS), ("user_id", L), ("kind", S), ("ip", S), ("succeeded", B)),
     "settings": _struct(("key", S), ("value", S)),
     "audit_log": _struct(
         ("id", L), ("user_id", L), ("action", S), ("detail", S), ("ip", S), ("created_at", TS),

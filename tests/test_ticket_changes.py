@@ -280,6 +280,26 @@ def test_audit_log_rows_follow_accepted_requests(spark, sf001):
     assert stamps == sorted(stamps, reverse=True)
 
 
+def test_audit_jobs_list_user_requests_and_sign_ins(spark, sf001):
+    from deskflow.plans import changes
+
+    t = read_tables(spark, sf001)
+    log = changes.derive_audit_log(spark, sf001).collect()
+    assert len({r.id for r in log}) == len(log) == len({(r.source, r.seq) for r in log})
+    events = {r.id: r for r in t["sign_ins"].filter("succeeded").collect()}
+    names = {r.id: r.username for r in t["users"].collect()}
+    signed = [r for r in log if r.source == "sign_ins"]
+    assert {r.seq for r in signed} == set(events)
+    for r in signed:
+        login = events[r.seq].kind == "login" and r.user_id in names
+        assert (r.action, r.detail) == (events[r.seq].kind, f"User {names[r.user_id]} signed in" if login else None)
+    assert {r.action for r in log if r.source == "project_commands"} <= {"user_create", "user_update", "user_deactivate"}
+    assert any(r.source == "project_commands" for r in log)
+    newest = sorted(sorted(log, key=lambda r: (r.source, -r.seq)), key=lambda r: r.created_at, reverse=True)[:500]
+    trail = changes.audit_trail(spark, sf001).orderBy("pos").collect()
+    assert [(r.source, r.source_id) for r in trail] == [(r.source, r.seq) for r in newest]
+
+
 def test_requester_updates_on_made_up_rows(spark):
     # Made-up requests by requesters on made-up tickets.
     ts = dt.datetime(2026, 2, 1, 8, 0, 0)
