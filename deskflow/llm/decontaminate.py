@@ -3,8 +3,9 @@
 Fixed masks over a few words ignore some of the positions, so a passage is
 still found when words of it were replaced.  The masked hashes of every
 document position are looked up among those of the benchmark; around each hit
-the item is laid over the document at that offset and the best-matching
-stretch decides.
+the item is laid over the document at that offset, and its best-matching
+stretch or the whole item decides.  Items too short for a mask are looked up
+word for word.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ MASKS = ("1110111", "11011011", "1101100101", "111111")
 MATCHED_WORDS = 13
 MATCHED_PART = 0.7
 # A replaced word costs a stretch as much as so many matching words gain it.
-MISMATCH = 3
+MISMATCH = 1
 # The benchmark is searched in parts of at most so many words; each part is broadcast.
 PART_WORDS = 2_000_000
 # Items are grouped into so many units to form the parts.
@@ -56,6 +57,13 @@ class _Index:
             at, hashes = self.masked(self.numbers, places, len(mask))
             order = np.argsort(hashes, kind="stable")
             self.seeds.append((places, len(mask), hashes[order], at[order]))
+        starts, lengths = np.array(self.starts, int), np.array(self.lengths, int)
+        for length in np.unique(lengths[(lengths > 0) & (lengths < min(map(len, masks)))]):
+            places = np.arange(length)
+            at, hashes = self.masked(self.numbers, places, length)
+            whole = np.isin(at, starts[lengths == length])
+            order = np.argsort(hashes[whole], kind="stable")
+            self.seeds.append((places, int(length), hashes[whole][order], at[whole][order]))
 
     def masked(self, numbers: np.ndarray, places: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions whose counted words all occur in the benchmark, and their hashes."""
@@ -86,6 +94,9 @@ class _Index:
             end = int(np.argmax(score - np.minimum.accumulate(score)))
             begin = int(np.argmin(score[:end + 1]))
             matched = int(same[begin:end].sum())
+            if matched < MATCHED_PART * length <= same.sum():
+                begin, end = int(same.argmax()), len(same) - int(same[::-1].argmax())
+                matched = int(same.sum())
             if matched >= min(MATCHED_WORDS, MATCHED_PART * length):
                 found.append((int(self.ids[item]), int(low) + begin, int(low) + end - 1, matched))
         return found
@@ -97,8 +108,8 @@ def benchmark_overlaps(text: Column, benchmark: DataFrame, item_text: str = "tex
     last word (from 0) and matching words.
 
     Words are runs of letters, digits and ``_`` in lower case.  Items without
-    text, without an id or shorter than the shortest mask can show no overlap.  The
-    benchmark's words are counted first; one that is too large for a single
+    words or without an id can show no overlap; those shorter than the shortest
+    mask overlap wherever all their words stand in a row.  The benchmark's words are counted first; one that is too large for a single
     broadcast is searched part by part.
     """
     items = benchmark.filter(F.col(item_key).isNotNull() & F.col(item_text).isNotNull()).select(

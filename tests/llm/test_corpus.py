@@ -86,6 +86,21 @@ def test_benchmark_overlaps(spark):
     assert decontaminate.without_benchmark(docs, bench.limit(0)).count() == 7
 
 
+@pytest.mark.parametrize("length, replaced", [(15, (3, 11)), (15, (2, 7, 12)), (20, (3, 7, 11, 15)), (25, (1, 5, 9, 14, 18, 22)), (40, range(3, 40, 4))])
+def test_overlaps_with_several_replaced_words(length, replaced):
+    item = _text(20 + length, length).split()
+    changed = " ".join("other" if k in replaced else w for k, w in enumerate(item))
+    index = decontaminate._Index([(1, " ".join(item)), (2, _text(12, length))], decontaminate.MASKS)
+    assert index.overlaps(f"{_text(13)} {changed} {_text(14)}") == [(1, 60, 59 + length - (length - 1 in replaced), length - len(replaced))]
+
+
+def test_short_items_overlap_word_for_word():
+    items = [(1, "short one"), (2, "five words and not more"), (3, "alone"), (4, "?!")]
+    index = decontaminate._Index(items, decontaminate.MASKS)
+    assert sorted(index.overlaps("A short one. Five words, and not more! Short and one.")) == [(1, 1, 2, 2), (2, 3, 7, 5)]
+    assert index.overlaps("five words and no more, short") == []
+
+
 def _targets(sizes: list[int], most: float) -> list[float]:
     """Shares by weight, the excess over the limit shared out again and again."""
     weights, target, fixed = [(5, 2, 1)[k % 3] for k in range(len(sizes))], [0.0] * len(sizes), set()
