@@ -1,10 +1,10 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped to one line per block.  Text lengths are summed over a
-sliding window of lines: where the sum surges the main text begins, where it
-dives to nothing it ends, and what lies between is kept.  Menus, footers and
-the like are blanked on the way, so that they part the main text from stray
-lines around it.
+Markup is stripped to one line per block; menus, footers and the like are left
+out on the way.  If the page marks its article, all lines of that are the main
+text.  Otherwise lengths of text outside links are summed over a sliding window
+of lines: the sum dives to nothing in lists of links, and the main text reaches
+from the first to the last stretch between such lists in which it surges.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class _Lines(HTMLParser):
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text or not self.articles:
+        if text:
             self.lines.append((text, max(0, len(text) - self.linked), self.articles > 0))
         self.parts, self.linked = [], 0
 
@@ -101,16 +101,18 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    if any(inside and text for text, _, inside in lines):
-        lines = [line if line[2] else ("", 0, False) for line in lines]
-    lengths = np.array([n for _, n, _ in lines] + [0] * WINDOW)
-    blocks = np.convolve(lengths, np.ones(WINDOW, int))[WINDOW - 1:len(lines) + WINDOW - 1]
-    ends = np.flatnonzero(np.diff(np.concatenate([[0], blocks > 0, [0]])))
-    runs = [(s, e) for s, e in zip(ends[::2], ends[1::2])]
-    largest = max(runs, key=lambda r: lengths[r[0]:r[1]].sum(), default=None)
-    kept = [r for r in runs if r == largest or blocks[r[0]:r[1]].max() >= SURGE]
-    return "\n".join(text for s, e in kept for text, _, _ in lines[s:e] if text)
+    article = [text for text, _, inside in parser.lines if inside]
+    if article or not parser.lines:
+        return "\n".join(article)
+    texts = [text for text, _, _ in parser.lines]
+    lengths = np.array([n for _, n, _ in parser.lines])
+    window = np.ones(WINDOW, int)
+    sums = np.convolve(lengths, window)[:len(texts)]  # of each line and those before it
+    dives = np.convolve(sums[WINDOW - 1:] == 0, window) > 0 if len(texts) >= WINDOW else np.zeros(len(texts), bool)
+    ends = np.flatnonzero(np.diff(np.concatenate([[True], dives, [True]])))
+    runs = list(zip(ends[::2], ends[1::2]))
+    kept = [r for r in runs if sums[r[0]:r[1]].max() >= SURGE] or runs
+    return "\n".join(texts[kept[0][0]:kept[-1][1]]) if kept else ""
 
 
 def extract_text(html: Column) -> Column:

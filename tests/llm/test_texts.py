@@ -92,6 +92,25 @@ def test_page_without_article_element():
     assert html_text.main_text(page).split("\n")[-2:] == [long.strip()] * 2
 
 
+LONG = "A sentence of the story that goes on for quite some while and says one or two things."
+LINKS = "<ul><li><a href=a>One</a></li><li><a href=b>Two</a></li><li><a href=c>Three</a></li><li><a href=d>Four</a></li></ul>"
+
+
+def test_short_blocks_in_wrappers_stay():
+    page = f"""<body><div>{LINKS}</div><div><div><h1>Title</h1></div></div><div><div><p>{LONG}</p></div></div>
+<section><div><h2>Short part</h2></div></section><section><div><p>Few words.</p></div></section>
+<table><tbody><tr><td>a</td></tr><tr><td>b</td></tr></tbody></table>{LINKS}<div><div><p>{LONG}</p></div></div>
+<div><div><p>The end.</p></div></div><p><a href=x>Read on</a></p><footer>Imprint</footer></body>"""
+    assert html_text.main_text(page).split("\n") == [
+        "Title", LONG, "Short part", "Few words.", "a", "b", "One", "Two", "Three", "Four", LONG, "The end.", "Read on"]
+    assert html_text.main_text("<p>Few words.</p>" + LINKS) == "Few words."
+
+
+def test_links_inside_an_article_stay():
+    page = f"<nav>{LINKS}</nav><article><h1>Title</h1>{LINKS}<p>{LONG}</p><p><a href=x>Read on</a></p></article>{LINKS}"
+    assert html_text.main_text(page).split("\n") == ["Title", "One", "Two", "Three", "Four", LONG, "Read on"]
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<!-- never closed", "<script>x", "<footer>only</footer>", "</p></div>"])
 def test_pages_without_text(page):
     assert html_text.main_text(page).strip("<") == ""
