@@ -95,6 +95,48 @@ def replay_ticket_commands(spark: SparkSession, root: str) -> DataFrame:
     return whole
 
 
+def create_projects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = read_tables(spark, root)
+    done = pc.create_projects(t, requests.project_creates(t["project_commands"]))
+    save_changes(spark, "project-creates", out, new_projects=done.changed.drop("seq"), rejects=done.rejects)
+    return done.changed
+
+
+def update_projects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = read_tables(spark, root)
+    done = pc.update_projects(t, requests.project_updates(t["project_commands"]))
+    save_changes(spark, "project-updates", out, projects=done.table, rejects=done.rejects)
+    return done.changed
+
+
+def apply_task_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = read_tables(spark, root)
+    done = pc.apply_task_changes(t, requests.task_changes(t["project_commands"]))
+    save_changes(spark, "task-changes", out, project_tasks=done.tasks, projects=done.projects, rejects=done.rejects)
+    return done.tasks
+
+
+def append_task_comments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = read_tables(spark, root)
+    rows = pc.append_task_comments(t, requests.task_comments(t["project_commands"]))
+    save_changes(spark, "task-comments", out, new_project_task_comments=rows.drop("seq"))
+    return rows
+
+
+def apply_member_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = read_tables(spark, root)
+    done = pc.apply_member_changes(t, requests.member_changes(t["project_commands"]))
+    save_changes(spark, "member-changes", out, project_members=done.table, rejects=done.rejects)
+    return done.table
+
+
+def apply_user_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = read_tables(spark, root)
+    done = pc.apply_user_changes(t, requests.user_changes(t["project_commands"]))
+    save_changes(spark, "user-changes", out, users=done.table, rejects=done.rejects)
+    return done.table
+
+
 def derive_audit_log(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
     asked = requests.user_changes(t["project_commands"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deskflow.operators import project_changes as pc
 from deskflow.operators.audit import derive_audit_log
 from deskflow.schema import SCHEMAS
-from deskflow.tables import Tables
+from deskflow.tables import Tables, read_tables
 
 TS = dt.datetime(2026, 6, 1, 9, 0, 0)
 D = dt.date(2026, 7, 1)
@@ -179,6 +179,36 @@ def test_dimension_rows_keep_their_own_name(spark, t):
     assert {r.name: r.description for r in res.table.collect()}["IT"] == "kept its name"
 
 
+def test_jobs_apply_the_logged_requests(spark, sf001, tmp_path):
+    from deskflow.plans import changes
+
+    t = read_tables(spark, sf001)
+    log = {r.seq: r for r in t["project_commands"].collect()}
+    asked = lambda *kinds: {s for s, r in log.items() if r.kind in kinds}
+    seqs = lambda df: {r.seq for r in df.collect()}
+    run = lambda job: (getattr(changes, job)(spark, sf001, str(tmp_path / job)), lambda name: spark.read.parquet(str(tmp_path / job / name)))
+
+    created, saved = run("create_projects")
+    assert seqs(created) and seqs(created) | seqs(saved("rejects")) == asked("project_create")
+    assert all(r.name == log[r.seq].payload.name.strip() for r in created.collect())
+    assert saved("new/projects").count() == created.count()
+    updated, saved = run("update_projects")
+    accepted = asked("project_update") - seqs(saved("rejects"))
+    assert {r.id for r in updated.collect()} == {log[s].project_id for s in accepted} != set()
+    tasks, saved = run("apply_task_changes")
+    refused = seqs(saved("rejects"))
+    assert refused <= asked("task_create", "task_update", "task_status", "task_delete")
+    gone = {log[s].task_id for s in asked("task_delete") - refused}
+    assert tasks.count() == t["project_tasks"].count() + len(asked("task_create") - refused) - len(gone)
+    comments, saved = run("append_task_comments")
+    assert set() != seqs(comments) <= asked("task_comment") and saved("new/project_task_comments").count() == comments.count()
+    assert all(r.comment == log[r.seq].payload.comment.strip() for r in comments.collect())
+    members, saved = run("apply_member_changes")
+    assert seqs(saved("rejects")) < asked("member_add", "member_remove") and saved("project_members").count() == members.count()
+    users, saved = run("apply_user_changes")
+    assert users.count() == t["users"].count() + len(asked("user_create") - seqs(saved("rejects")))
+
+
 def test_task_comments_need_the_tasks_own_project(spark, t):
     req = spark.createDataFrame([(1, TS, 3, 10, 100, " ok "), (2, TS, 3, 11, 100, "wrong project"), (3, TS, 3, 10, 100, " ")],
                                 "seq long, ts timestamp_ntz, actor_id long, project_id long, task_id long, comment string")
