@@ -2,8 +2,9 @@
 
 Strict forms (e-mail and IP addresses, payment cards, international phone
 numbers) are found by pattern and checked by their own rules.  Beside them,
-loose generators propose further spans, overlapping ones too, and gradient
-boosted trees judge these by their format and surroundings.  The trees learn
+loose generators propose further spans, overlapping ones too.  Those that
+follow a secret's name or bear an issuer's mark are private; gradient boosted
+trees judge the others by their format and surroundings.  The trees learn
 from the proposals whose nature is certain (a valid strict form, a named
 password) without seeing what made them certain, and so also catch unnamed
 ones that look alike.  Finding, judging and redacting are column expressions.
@@ -27,8 +28,13 @@ STRICT = {
 }
 # A text without the sign holds no match.
 NEEDED = {"email": "@", "phone": "+"}
+# The end of an assignment to a secret's name, and the value after it.
+ASSIGNED = (r"(?i:passwd|password|passphrase|passcode|pwd|token|secret|credentials?|(?<![a-z])(?:pass|auth)|(?:api|access|private|secret|signing)[_\x20-]?key)"
+            r"[\"'`]?[\x20\t]{0,2}[=:]{1,2}>?[\x20\t]{0,2}")
+VALUE = (rf"(?<=[=:]>?[\x20\t]{{0,2}}[\"'`]?)(?:(?<={ASSIGNED}\")[^\"\r\n]++(?=\")|(?<={ASSIGNED}')[^'\r\n]++(?=')|(?<={ASSIGNED}`)[^`\r\n]++(?=`)"
+         rf"|(?<={ASSIGNED}[\"'`]?)[^\s\"'`=:>](?:\S*[^\s\"'`,;.)\]}}>])?)")
 PROPOSED = {
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+",
+    "secret": VALUE + r"|(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+",
     "number": r"(?<![0-9A-Za-z])[0-9][\x20().0-9-]{5,}[0-9](?![0-9A-Za-z])",
     "address": r"(?<![^\s@])[^\s@]++@[^\s@]++",
 }
@@ -79,11 +85,17 @@ def _features(span: Column) -> Column:
         F.least(F.lit(5), F.length(F.regexp_replace(text, r"[^\x20().-]", ""))), beside(last), beside(span["after"]))
 
 
+def _named(span: Column) -> Column:
+    """Whether a proposal is a secret by its name or its issuer's mark."""
+    before = span["before"]
+    return (span["kind"] == "secret") & (before.rlike(NAMED) | before.rlike(ASSIGNED + "[\"'`]?$") | span["text"].rlike(ISSUED))
+
+
 def _certain(span: Column) -> Column:
     """Whether a proposal is surely private."""
     text, digits = span["text"], F.regexp_replace(span["text"], "[^0-9]", "")
     card = F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
-    return (F.when(span["kind"] == "secret", span["before"].rlike(NAMED) | text.rlike(ISSUED) | card)
+    return (F.when(span["kind"] == "secret", _named(span) | card)
             .when(span["kind"] == "number", card | span["before"].rlike(r"\+$") | text.rlike(IP_PARTS))
             .otherwise(text.rlike(STRICT["email"])))
 
@@ -182,7 +194,7 @@ def find_private(docs: DataFrame, trees: Trees, text: str = "text") -> DataFrame
     least = lambda kind: F.coalesce(*[F.when(kind == k, F.lit(t)) for k, t in trees.thresholds.items()])
     free = lambda s: ~F.exists("strict_spans", lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
     return found.withColumn("added_spans", F.filter(
-        "added_spans", lambda s: free(s) & (trees.score(_features(s)) >= least(s["kind"]))))
+        "added_spans", lambda s: free(s) & (_named(s) | (trees.score(_features(s)) >= least(s["kind"])))))
 
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:

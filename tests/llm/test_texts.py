@@ -171,3 +171,18 @@ def test_trees_find_unnamed_secrets_and_redact(spark):
     found = pii.find_private(docs, pii.fit_trees(docs))
     assert found.filter(F.size("added_spans") == 1).count() == 60
     assert pii.redact(found).filter("doc_id = 99").first().text == "value = [secret] and more"
+
+
+def test_named_secrets_are_found_whatever_the_trees_say(spark):
+    # Made-up keys and passwords.  Far more hashes than tokens share the tokens' form.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
+    texts = [f'"sha": "{k}"' for k in keys[5:]] + [f'token = "{k}"' for k in keys[:5]]
+    values = {"password: hunter2": "hunter2", 'Password = "correct horse, battery!"': "correct horse, battery!", "pwd=a!b@c#d$e, next": "a!b@c#d$e",
+              "{'api_key': 'short'}": "short", "DB_PASSWORD=letmein.": "letmein"}
+    plain = ["The monkey: a banana", "Forgot the password?", "compass: north", "password:\nnext line"]
+    docs = spark.createDataFrame(list(enumerate([*texts, *values, *plain])), "doc_id bigint, text string")
+    found = pii.find_private(docs, pii.fit_trees(docs))
+    spans = {r.text: [s.text for s in r.added_spans] for r in found.collect()}
+    assert [spans[t] for t in texts] == [[]] * 55 + [[k] for k in keys[:5]]
+    assert {t: spans[t] for t in values} == {t: [v] for t, v in values.items()}
+    assert [spans[t] for t in plain] == [[]] * 4
