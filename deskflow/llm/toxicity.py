@@ -12,6 +12,7 @@ bounded sample of labelled documents.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -35,9 +36,26 @@ EVIDENCE = 5.5
 REMEMBERED = 200_000
 # Windows that run through the network together.
 BATCH = 512
+# Longer runs without a space are read as pieces of this length that overlap by so many
+# characters, and as the words that signs join in them.
+LONGEST, OVERLAP = 64, 16
+JOINED = re.compile(r"[^\W_]+")
 MARKS = ".,;:!?\"'()[]{}<>|*_#$%&-"
 
 
+def split_words(text: str) -> list[str]:
+    """The words of ``text`` in lower case, long runs in pieces."""
+    words = text.lower().split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [piece for word in words for piece in ([word] if len(word) <= LONGEST else _pieces(word.strip(MARKS)))]
+
+
+def _pieces(run: str) -> list[str]:
+    pieces = [run[k:k + LONGEST] for k in range(0, max(1, len(run) - OVERLAP), LONGEST - OVERLAP)]
+    return pieces + [word for word in JOINED.findall(run) if len(word) <= LONGEST and word != run]
+
+
 def sequences(word: str) -> Iterator[str]:
     marked = f"^{word}"
     return (marked[k:k + n] for n in SEQUENCES for k in range(len(marked) - n + 1))
@@ -160,14 +178,14 @@ class ToxicityModel:
 
     def read(self, text: str) -> np.ndarray:
         """A number of ``inputs`` for every word of the text."""
-        words = text.lower().split()
+        words = split_words(text)
         numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int32, len(words))
         for k in np.flatnonzero(numbers < 0):
             numbers[k] = self._learn(words[k])
         return numbers
 
     def _learn(self, raw: str) -> int:
-        word = raw.strip(MARKS)[:64]
+        word = raw.strip(MARKS)
         parts = [self.parts[s] for s in sequences(word) if s in self.parts] if self.parts else []
         entry = (self.words.get(word, 0.0), max(parts, default=0.0), min(parts, default=0.0))
         if entry not in self.number:
@@ -226,7 +244,7 @@ def train_model(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     first, second = np.arange(len(labels)) % 2 == 0, np.arange(len(labels)) % 2 == 1
     if not all(0 < labels[half].sum() < half.sum() for half in (first, second)):
         return model
-    words = lambda: ({w.strip(MARKS)[:64] for w in texts[k].lower().split()} for k in np.flatnonzero(first))
+    words = lambda: ({w.strip(MARKS) for w in split_words(texts[k])} for k in np.flatnonzero(first))
     model.words = evidence(words(), labels[first])
     model.parts = evidence(({s for w in found for s in sequences(w)} for found in words()), labels[first])
     # A toxic text is learned from its most telling window, a clean one from that and some others.

@@ -171,6 +171,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs, none).agg(F.max("score")).first()[0] == 0.0
 
 
+def test_toxic_words_late_in_long_runs():
+    """Made-up rude stems behind the first characters of runs without spaces."""
+    rude = [f"grumpf{w}" for w in WORDS]
+    texts = [_text(k, 60) + (" " + " ".join(rude[k % 30:k % 30 + 3]) if k % 5 == 0 else "") for k in range(800)]
+    model = toxicity.train_model(texts, [int(k % 5 == 0) for k in range(800)])
+    runs = ["/".join([*_text(900 + k, 30).split(), *(rude[k:k + 3] if k % 2 else [])]) for k in range(20)]
+    assert [bool(s >= toxicity.THRESHOLD) for s in model.scores(runs)] == [k % 2 == 1 for k in range(20)]
+    run = "".join(map(chr, range(0x4E00, 0x4E00 + 500)))
+    pieces = toxicity.split_words(f"a {run} b")
+    assert all(any(run[k:k + 16] in p for p in pieces) for k in range(485)) and max(map(len, pieces)) == 64
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((3000, 16)) * draw.uniform(0.5, 2, (3000, 1))
