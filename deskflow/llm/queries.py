@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.llm import binary, chat, decontaminate, html_text, mixing, nearest, pii, simhash, tokens, toxicity
+from deskflow.llm import binary, chat, decontaminate, html_text, manifest, mixing, nearest, pii, prefix_trie, simhash, tokens, toxicity
 from deskflow.session import scratch_root
 from deskflow.tables import table_path
 
@@ -82,3 +82,20 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of all conversations, read back from their formatted text."""
     return chat.conversation_digests(chat.format_conversations(turns))
+
+
+def manifest_digests(docs: DataFrame, presented: DataFrame) -> DataFrame:
+    """The manifest of ``docs`` and whether the ``presented`` documents agree with it."""
+    checked = manifest.verify_documents(docs, presented)
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("siblings")), 256).alias("proof_sha256"),
+                          "folded_root", "verified")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the conversations' prefix trie with its members and subtree totals."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    parents = trie.nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    whole = trie.nodes.join(parents, "parent", "left").join(prefix_trie.subtree_totals(trie.nodes), "node").join(
+        prefix_trie.ends_digests(trie.ends), "node", "left")
+    return whole.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
