@@ -64,6 +64,15 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{os.getpid()}-{next(_COUNTER)}"
 
 
+def written_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.  Unlike a checkpoint,
+    the copy has its real size in the next plan, not an estimate that grows
+    with every join, so loops of joins use this."""
+    path = scratch_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _counter():
     n = 0
     while True:
