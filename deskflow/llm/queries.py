@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.llm import binary, chat, decontaminate, html_text, manifest, mixing, nearest, pii, prefix_trie, simhash, tokens, toxicity
+from deskflow.llm import binary, chat, decontaminate, html_text, manifest, mixing, nearest, pii, prefix_trie, repeats, simhash, tokens, toxicity
 from deskflow.session import scratch_root
 from deskflow.tables import table_path
 
@@ -99,3 +99,11 @@ def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         prefix_trie.ends_digests(trie.ends), "node", "left")
     return whole.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                         F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    cut = repeats.remove_repeats(_read(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
