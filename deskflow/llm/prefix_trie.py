@@ -90,7 +90,7 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Trie
     return Trie(written_copy(nodes, "trie-nodes"), ends)
 
 
-def _contract(tree: DataFrame, turn: int) -> DataFrame:
+def _contract(tree: DataFrame) -> DataFrame:
     """One round: every node of ``tree`` with its ``fate``: raked (its totals
     are final), spliced (``heir`` has the rest of them) or kept."""
     raked = F.col("kids") == 0
@@ -101,7 +101,7 @@ def _contract(tree: DataFrame, turn: int) -> DataFrame:
     left = left.withColumns({c: F.col(c) + F.coalesce(f"{c}_gain", F.lit(0)) for c in TOTALS}).select(*tree.columns, "leaf", "heir")
     # Of a chain, the nodes go whose depth has fewer factors of two than their neighbours': half of it at once.
     unary = left.filter("kids = 1 AND NOT leaf AND parent IS NOT NULL").select(
-        "node", "heir", F.struct(F.col("depth").bitwiseAND(-F.col("depth")), F.xxhash64("node", F.lit(turn)), "node").alias("rank"))
+        "node", "heir", F.struct(F.col("depth").bitwiseAND(-F.col("depth")), F.xxhash64("node"), "node").alias("rank"))
     below = unary.select(F.col("node").alias("heir"), F.col("rank").alias("rank_below"))
     above = unary.select(F.col("heir").alias("node"), F.col("rank").alias("rank_above"))
     spliced = unary.join(below, "heir", "left").join(above, "node", "left").filter(
@@ -127,19 +127,20 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
                         ((F.col("n_convs") - 1) * F.col("n_bytes")).alias("saved"), *[F.lit(0).cast("long").alias(f"{c}_above") for c in TOTALS])
     columns, rounds = tree.columns, []
     while not rounds or not rounds[-1].filter("fate <> 'raked'").isEmpty():
-        rounds.append(written_copy(_contract(_after(rounds[-1], columns) if rounds else tree, len(rounds)), "trie-round"))
+        rounds.append(written_copy(_contract(_after(rounds[-1], columns) if rounds else tree), "trie-round"))
+
+    above = [f"{c}_above" for c in TOTALS]
 
     def expand(known: DataFrame, judged: DataFrame) -> DataFrame:
-        """Totals of one round's nodes from those of the nodes that outlived it."""
-        between = judged.select(F.col("node").alias("heir"), *[F.col(f"{c}_above").alias(f"{c}_between") for c in TOTALS])
-        source = judged.withColumn("heir", F.when(F.col("fate") == "spliced", F.col("heir"))).join(between, "heir", "left")
-        source = source.withColumn("source", F.when(F.col("fate") != "raked", F.coalesce("heir", "node")))
-        later = known.select(F.col("node").alias("source"), *[F.col(c).alias(f"{c}_later") for c in TOTALS])
-        return source.join(later, "source", "left").select("node", *[
+        """Totals of one round's nodes from those of the nodes that outlived it.
+        A spliced node's heir took over what lies between the two and above."""
+        source = judged.withColumn("source", F.when(F.col("fate") == "kept", F.col("node")).when(F.col("fate") == "spliced", F.col("heir")))
+        later = known.select(F.col("node").alias("source"), *[F.col(c).alias(f"{c}_later") for c in [*TOTALS, *above]])
+        return source.join(later, "source", "left").select("node", *above, *[
             F.when(F.col("fate") == "raked", F.col(c)).when(F.col("fate") == "kept", F.col(f"{c}_later"))
-            .otherwise(F.col(c) + F.col(f"{c}_between") + F.col(f"{c}_later")).alias(c) for c in TOTALS])
+            .otherwise(F.col(f"{c}_later") + F.col(f"{c}_above_later") - F.col(f"{c}_above")).alias(c) for c in TOTALS])
 
-    totals = reduce(expand, reversed(rounds[:-1]), rounds[-1].select("node", *TOTALS))
+    totals = reduce(expand, reversed(rounds[:-1]), rounds[-1].select("node", *above, *TOTALS))
     return totals.select("node", F.col("leaves").alias("n_leaves"), F.col("saved").alias("saved_tokens"))
 
 
