@@ -12,6 +12,7 @@ ones that look alike.  Finding, judging and redacting are column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,23 +46,54 @@ CONTEXT_CHARS = 24
 # Part of the redactions that must be right among proposals of known nature.
 PRECISION = 0.9
 TREES, DEPTH, RATE = 12, 3, 0.4
+FEATURES = 8
 
-SPAN = "struct<kind:string,start:int,end:int,text:string,before:string,after:string>"
+# Matches whose places are worked out together; arrays are copied as they grow, so they stay short.
+CHUNK = 256
+
+SPAN = "struct<kind:string,start:int,end:int,text:string,before:string,after:string,gap:int>"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, also where ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _located(found: Column, between: Column, kind: str) -> Column:
     """Spans of the matches ``found``, given the texts ``between`` them."""
-    def add(state: Column, k: Column) -> Column:
-        start = state["at"] + F.length(between[k])
-        end = start + F.length(found[k])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), found[k].alias("text"),
-                        F.right(between[k], F.lit(CONTEXT_CHARS)).alias("before"), F.left(between[k + 1], F.lit(1)).alias("after"))
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def add(state: Column, match: Column) -> Column:
+        start = state["at"] + F.length(match["between"])
+        end = start + F.length(match["found"])
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), match["found"].alias("text"),
+                        F.right(match["between"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(match["next"], F.lit(1)).alias("after"),
+                        F.length(match["between"]).alias("gap"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(
-        F.sequence(F.lit(0), F.size(found) - 1), none.cast(f"struct<at:int,spans:array<{SPAN}>>"), add, lambda s: s["spans"])).otherwise(
-        F.array().cast(f"array<{SPAN}>"))
+    def shift(state: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk["spans"], lambda s: s.withField("start", s["start"] + state["at"]).withField("end", s["end"] + state["at"]))
+        return F.struct((state["at"] + chunk["at"]).alias("at"), F.concat(state["chunks"], F.array(moved)).alias("chunks"))
+
+    def place(matches: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / CHUNK).cast("int")), lambda i: F.aggregate(
+            F.slice(matches, i * CHUNK + 1, F.lit(CHUNK)), F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+        return F.aggregate(chunks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("chunks")), shift,
+                           lambda s: F.flatten(s["chunks"]))
+
+    def zipped(parts: Column) -> Column:
+        return F.arrays_zip(parts["found"], F.slice(parts["between"], F.lit(1), F.size(parts["found"])).alias("between"),
+                            F.slice(parts["between"], F.lit(2), F.size(parts["found"])).alias("next"))
+
+    matches = _bound(F.struct(found.alias("found"), between.alias("between")), zipped).cast(
+        "array<struct<found:string,between:string,next:string>>")
+    return F.when(F.size(found) > 0, _bound(matches, place)).otherwise(none)
+
+
+def _covered(spans: Column) -> Column:
+    """The text's characters as bytes, 1 where a valid one of ``spans`` (of one kind, in order) lies."""
+    return F.array_join(F.transform(spans, lambda s: F.concat(F.repeat(F.lit("0"), s["gap"]), F.repeat(
+        F.when(_valid(s), "1").otherwise("0"), s["end"] - s["start"]))), "").cast("binary")
 
 
 def _valid(span: Column) -> Column:
@@ -160,24 +192,26 @@ def boost(x: np.ndarray, count: np.ndarray, positive: np.ndarray) -> Trees:
 
 
 def _with_spans(docs: DataFrame, text: str, patterns: dict[str, str], name: str) -> DataFrame:
-    """Add the spans of all ``patterns`` as one array, kind by kind."""
+    """Add the spans of all ``patterns`` as an array for each kind."""
     whole = F.coalesce(F.col(text), F.lit(""))
     for kind, pattern in patterns.items():
         found = F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))
         if kind in NEEDED:
             found = F.when(whole.contains(NEEDED[kind]), found).otherwise(F.array().cast("array<string>"))
         docs = docs.withColumn(f"__found_{kind}", found)
-    return docs.withColumn(name, F.concat(*[
+    return docs.withColumn(name, F.array(*[
         _located(F.col(f"__found_{k}"), F.split(whole, p, -1), k) for k, p in patterns.items()])).drop(*[f"__found_{k}" for k in patterns])
 
 
 def fit_trees(docs: DataFrame, text: str = "text") -> Trees:
     """Learn from every proposal in ``docs``.  Only counts per combination of
-    features leave the cluster, and the features' ranges bound those."""
-    proposals = _with_spans(docs.select(text), text, PROPOSED, "__spans").select(F.explode("__spans").alias("span"))
+    features leave the cluster, and the features' ranges bound those.
+    Without a proposal there are no trees, and only named secrets get added."""
+    proposals = _with_spans(docs.select(text), text, PROPOSED, "__spans").select(
+        F.explode(F.flatten("__spans")).alias("span"))
     rows = proposals.groupBy(_features(F.col("span")).alias("x")).agg(
         F.count("*").alias("n"), F.sum(_certain(F.col("span")).cast("int")).alias("positive")).orderBy("x").collect()
-    return boost(np.array([r.x for r in rows], int).reshape(len(rows), -1), np.array([r.n for r in rows], float),
+    return boost(np.array([r.x for r in rows], int).reshape(len(rows), FEATURES), np.array([r.n for r in rows], float),
                  np.array([r.positive for r in rows], float))
 
 
@@ -189,12 +223,13 @@ def find_private(docs: DataFrame, trees: Trees, text: str = "text") -> DataFrame
     a strict one.  A null text is empty; columns of ``docs`` with these
     names are replaced.
     """
-    found = _with_spans(docs, text, STRICT, "strict_spans").withColumn("strict_spans", F.filter("strict_spans", _valid))
+    found = _with_spans(docs, text, STRICT, "strict_spans")
     found = _with_spans(found, text, PROPOSED, "added_spans")
     least = lambda kind: F.coalesce(*[F.when(kind == k, F.lit(t)) for k, t in trees.thresholds.items()])
-    free = lambda s: ~F.exists("strict_spans", lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
-    return found.withColumn("added_spans", F.filter(
-        "added_spans", lambda s: free(s) & (_named(s) | (trees.score(_features(s)) >= least(s["kind"])))))
+    free = lambda s, taken: ~F.exists(taken, lambda t: F.contains(F.substring(t, s["start"] + 1, s["end"] - s["start"]), F.lit(b"1")))
+    return found.withColumn("added_spans", _bound(F.transform("strict_spans", _covered), lambda taken: F.filter(
+        F.flatten("added_spans"), lambda s: (_named(s) | (trees.score(_features(s)) >= least(s["kind"]))) & free(s, taken)))).withColumn(
+        "strict_spans", F.filter(F.flatten("strict_spans"), _valid))
 
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:

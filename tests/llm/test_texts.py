@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -116,9 +117,27 @@ def test_pages_without_text(page):
     assert html_text.main_text(page).strip("<") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    (f'<div class="content has-sidebar"><p>{LONG}</p></div>', LONG),
+    (f'<main><div class="post social-science"><p>{LONG}</p></div></main>', LONG),
+    (f"<article><p>Teaser</p></article><div><p>{LONG}</p><p>{LONG}</p></div>", f"Teaser\n{LONG}\n{LONG}"),
+    ("<main><p>Hello</p><!-- oops </main><p>more</p>", "Hello"),
+    (f'<article><p>{LONG}</p><article class="comment"><p>Nice!</p></article><div id="user-comments">Mine</div></article>', LONG),
+    (f"<p>Ad line</p><article><p>{LONG}</p></article><p>Other</p><article><p>Second part</p></article>", f"{LONG}\nSecond part"),
+])
+def test_page_layouts(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_many_unclosed_elements_take_linear_time():
+    started = time.process_time()
+    assert html_text.main_text("<p>" + "<b>" * 40_000 + "x" + "</i>" * 40_000) == "x"
+    assert time.process_time() - started < 5
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (1, "u", PAGE)], "page_id bigint, url string, html string")
-    assert sorted((r.page_id, r.n_chars) for r in html_text.extract_pages(pages).collect()) == [(1, 43), (1, 43), (2, 0)]
+    assert sorted((r.page_id, r.n_chars) for r in html_text.extract_pages(pages).collect()) == [(1, 39), (1, 39), (2, 0)]
 
 
 # Made-up turns that imitate the template's own marks, end in escapes or miss parts.
@@ -163,6 +182,14 @@ def test_strict_spans_equal_plain_patterns(spark):
         assert r.spans == ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in FORMS.items() for m in re.finditer(p, text) if _holds(k, m[0]))
 
 
+def test_many_matches_in_one_text(spark):
+    # Made-up addresses, more than one chunk of them.
+    docs = spark.createDataFrame([(1, "a@b.cd 10.0.0.1 é " * 2000)], "doc_id bigint, text string")
+    found = pii.find_private(docs, pii.fit_trees(docs)).first()
+    assert [(s.start, s.end) for s in found.strict_spans] == [(18 * i + a, 18 * i + b) for a, b in ((0, 6), (7, 15)) for i in range(2000)]
+    assert found.added_spans == []
+
+
 def test_trees_find_unnamed_secrets_and_redact(spark):
     # Made-up keys: most are named, the last one is not but looks the same.
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
