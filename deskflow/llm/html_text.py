@@ -1,15 +1,17 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped to one line per block; menus, footers and the like are left
-out on the way.  If the page marks its article, all lines of that are the main
-text.  Otherwise lengths of text outside links are summed over a sliding window
-of lines: the sum dives to nothing in lists of links, and the main text reaches
-from the first to the last stretch between such lists in which it surges.
+out on the way.  Lengths of text are summed over a sliding window of lines: the
+sum dives to nothing in lists of links, and the main text reaches from the first
+to the last stretch between dives in which it surges.  If the page marks
+articles and these hold most of its text, the lines outside them count as empty
+and links inside them as text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,23 +31,33 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements without running text of the page.
 SKIPPED = frozenset(
     "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title video".split())
-# Words in a class, id or role that mark an element as no part of the article.
+# Words of which a class, id or role consists that marks an element as no part of the article, and words that may stand beside them.
 SKIPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies consent disqus"
     " footer menu modal nav navbar navigation newsletter notice popup promo promoted related replies respond share sharing sidebar social"
     " sponsor sponsored subscribe subscription toolbar widget".split())
+BESIDE_WORDS = frozenset(
+    "area article bar block bottom box buttons container content global inner left list main outer page post primary reader right secondary"
+    " section site top user wrap wrapper".split())
 ARTICLE = frozenset({"article", "main"})
 # A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
 
 
+def _is_skipped(name: str) -> bool:
+    """Whether a whole class, id or role says that its element is beside the article."""
+    words = {w for w in re.split("[^a-z]+", name.lower()) if w}
+    return bool(words & SKIPPED_WORDS) and words <= SKIPPED_WORDS | BESIDE_WORDS
+
+
 class _Lines(HTMLParser):
     """Collects lines ``[text, characters outside links, inside an article]``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []
+        self.counts: Counter[str] = Counter()
         self.skipped = self.articles = self.links = 0
         self.lines: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
@@ -68,15 +80,17 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        words = set(re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        skip = tag in SKIPPED or tag == "header" and not self.articles or bool(words & SKIPPED_WORDS) and tag not in ("body", "html", *ARTICLE)
+        names = [name for k, v in attrs if k in ("class", "id", "role") for name in (v or "").split()]
+        skip = tag in SKIPPED or tag == "header" and not self.articles or tag not in ("body", "html") and any(map(_is_skipped, names))
         self.open.append((tag, skip))
+        self.counts[tag] += 1
         self.skipped += skip
         self.articles += tag in ARTICLE
         self.links += tag == "a"
 
     def _close(self) -> str:
         tag, skip = self.open.pop()
+        self.counts[tag] -= 1
         self.skipped -= skip
         self.articles -= tag in ARTICLE
         self.links -= tag == "a"
@@ -85,7 +99,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
-        if any(t == tag for t, _ in self.open):
+        if self.counts[tag]:
             while self._close() != tag:
                 pass
 
@@ -96,23 +110,30 @@ class _Lines(HTMLParser):
 
 
 def main_text(html: str) -> str:
-    """The main text, one line per block; empty if the page has none."""
+    """The main text, one line per block; empty if the page has none.  Markup
+    that is still open at the end is no text."""
     parser = _Lines()
     parser.feed(html)
-    parser.close()
+    if not re.match("<[A-Za-z/!?]", parser.rawdata):
+        parser.close()
     parser.end_line()
-    article = [text for text, _, inside in parser.lines if inside]
-    if article or not parser.lines:
-        return "\n".join(article)
-    texts = [text for text, _, _ in parser.lines]
-    lengths = np.array([n for _, n, _ in parser.lines])
+    if not parser.lines:
+        return ""
+    texts, lengths, inside = [list(column) for column in zip(*parser.lines)]
+    inside = np.array(inside)
+    whole = np.array([len(text) for text in texts])
+    marked = 2 * whole[inside].sum() >= whole.sum()
+    lengths = np.where(inside, whole, 0) if marked else np.array(lengths)
     window = np.ones(WINDOW, int)
     sums = np.convolve(lengths, window)[:len(texts)]  # of each line and those before it
     dives = np.convolve(sums[WINDOW - 1:] == 0, window) > 0 if len(texts) >= WINDOW else np.zeros(len(texts), bool)
     ends = np.flatnonzero(np.diff(np.concatenate([[True], dives, [True]])))
     runs = list(zip(ends[::2], ends[1::2]))
     kept = [r for r in runs if sums[r[0]:r[1]].max() >= SURGE] or runs
-    return "\n".join(texts[kept[0][0]:kept[-1][1]]) if kept else ""
+    if not kept:
+        return ""
+    first, last = (runs[0][0], runs[-1][1]) if marked else (kept[0][0], kept[-1][1])
+    return "\n".join(text for text, own in zip(texts[first:last], inside[first:last]) if own or not marked)
 
 
 def extract_text(html: Column) -> Column:
