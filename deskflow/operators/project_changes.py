@@ -135,8 +135,14 @@ def update_projects(t, requests: DataFrame) -> ChangeResult:
         ["actor_id", "project_id"], "left")
     judged = req.withColumn("reason", F.when(~F.coalesce(F.col("can_edit"), F.lit(False)), "not allowed")
                             .otherwise(F.col("unknown_reference")))
-    ok = judged.filter(F.col("reason").isNull())
-    agg = ok.groupBy("project_id").agg(
+    changed = updated_projects(t, judged.filter(F.col("reason").isNull()))
+    table = t["projects"].join(changed.select("id"), "id", "left_anti").unionByName(changed)
+    return ChangeResult(table, changed, judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+
+
+def updated_projects(t, accepted: DataFrame) -> DataFrame:
+    """The projects that ``accepted`` edit requests name, as these leave them."""
+    agg = accepted.groupBy("project_id").agg(
         _last(F.col("name"), ~_blank(F.col("name"))).alias("n_name"),
         _last(F.col("description"), F.col("description").isNotNull()).alias("n_description"),
         _any(F.col("description").isNotNull()).alias("has_description"),
@@ -152,7 +158,7 @@ def update_projects(t, requests: DataFrame) -> ChangeResult:
     refresh = _progress_refresh(t["project_tasks"], agg.select("project_id", "ts"))
     p = t["projects"].withColumnRenamed("id", "project_id")
     j = p.join(agg, "project_id", "inner").join(refresh.drop("ts"), "project_id", "inner")
-    changed = j.select(
+    return j.select(
         F.col("project_id").alias("id"),
         F.coalesce("n_name", "name").alias("name"),
         F.when(F.col("has_description"), F.col("n_description")).otherwise(F.col("description")).alias("description"),
@@ -163,8 +169,6 @@ def update_projects(t, requests: DataFrame) -> ChangeResult:
         F.col("__progress").alias("progress"), F.col("n_remarks").alias("remarks"),
         "created_at", F.col("ts").alias("updated_at"),
     )
-    table = t["projects"].join(changed.select("id"), "id", "left_anti").unionByName(changed)
-    return ChangeResult(table, changed, judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
 
 
 # --- tasks -------------------------------------------------------------------
@@ -210,6 +214,24 @@ def apply_task_changes(t, changes: DataFrame) -> TaskChangeResult:
     )
     judged = j.withColumn("reason", reason)
     ok = judged.filter(F.col("reason").isNull())
+    new_tasks = changed_tasks(tasks, ok)
+    touched = ok.groupBy("project_id").agg(_last(F.col("ts")).alias("ts"))
+    return TaskChangeResult(new_tasks, with_progress(t["projects"], new_tasks, touched),
+                            judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+
+
+def with_progress(projects: DataFrame, tasks: DataFrame, touched: DataFrame) -> DataFrame:
+    """``projects`` with progress counted anew from ``tasks``, and ``ts`` as the
+    time of change, where ``touched(project_id, ts)`` names them."""
+    refresh = _progress_refresh(tasks, touched)
+    return projects.join(refresh.withColumnRenamed("project_id", "id"), "id", "left").withColumn(
+        "progress", F.coalesce("__progress", "progress")).withColumn(
+        "updated_at", F.coalesce("ts", "updated_at")).drop("__progress", "ts")
+
+
+def changed_tasks(tasks: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The whole task table after the ``accepted`` requests."""
+    ok = accepted
     creates = ok.filter(F.col("kind") == "create").select(
         "seq", "project_id", js_trim(F.col("title")).alias("title"), _or_null(F.col("description")).alias("description"),
         _or_null(F.col("assigned_to")).try_cast("bigint").alias("assigned_to"),
@@ -244,15 +266,8 @@ def apply_task_changes(t, changes: DataFrame) -> TaskChangeResult:
         "created_at",
     )
     cols = tasks.columns
-    new_tasks = (tasks.join(per_task.select(F.col("task_id").alias("id")), "id", "left_anti")
-                 .unionByName(edited.select(*cols)).unionByName(created.select(*cols)))
-    touched = ok.groupBy("project_id").agg(_last(F.col("ts")).alias("ts"))
-    refresh = _progress_refresh(new_tasks, touched)
-    p = t["projects"].join(refresh.withColumnRenamed("project_id", "id"), "id", "left")
-    new_projects = p.withColumn("progress", F.coalesce("__progress", "progress")).withColumn(
-        "updated_at", F.coalesce("ts", "updated_at")).drop("__progress", "ts")
-    return TaskChangeResult(new_tasks, new_projects,
-                            judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+    return (tasks.join(per_task.select(F.col("task_id").alias("id")), "id", "left_anti")
+            .unionByName(edited.select(*cols)).unionByName(created.select(*cols)))
 
 
 def append_task_comments(t, comments: DataFrame) -> DataFrame:
@@ -292,8 +307,12 @@ def apply_member_changes(t, changes: DataFrame) -> ChangeResult:
               .when(~F.col("kind").isin("add", "remove"), "unknown kind")
               .when(F.col("kind") == "add", F.col("unknown_reference")))
     judged = j.withColumn("reason", reason)
-    ok = judged.filter(F.col("reason").isNull())
-    members = t["project_members"]
+    table, added = changed_members(t["project_members"], judged.filter(F.col("reason").isNull()))
+    return ChangeResult(table, added, judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+
+
+def changed_members(members: DataFrame, ok: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole member table after the accepted requests ``ok``, and the rows they added."""
     removes = ok.filter(F.col("kind") == "remove").select(F.col("member_id").alias("id"), "project_id", "seq")
     removed = members.join(removes, ["id", "project_id"], "inner").groupBy("id", "project_id", "user_id").agg(
         F.min("seq").alias("__removed_at"))
@@ -310,8 +329,7 @@ def apply_member_changes(t, changes: DataFrame) -> ChangeResult:
     first = cand.groupBy("project_id", "user_id").agg(F.min_by("role_in_project", "seq").alias("role_in_project"),
                                                        F.min("seq").alias("seq"))
     added = _next_ids(members, first).select("id", "project_id", "user_id", "role_in_project")
-    table = kept.unionByName(added)
-    return ChangeResult(table, added, judged.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+    return kept.unionByName(added), added
 
 
 # --- deletes -----------------------------------------------------------------

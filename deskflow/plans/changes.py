@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.operators import audit, project_changes as pc, replay, requests, ticket_changes as tc
+from deskflow.operators import audit, project_changes as pc, project_replay, replay, requests, ticket_changes as tc
 from deskflow.session import scratch_root
 from deskflow.tables import read_tables
 
@@ -146,3 +146,11 @@ def derive_audit_log(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_trail(read_tables(spark, root), derive_audit_log(spark, root))
+
+
+def replay_project_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = read_tables(spark, root)
+    done = project_replay.replay_project_commands(t, t["project_commands"])
+    save_changes(spark, "project-replay", out, projects=done.projects, project_tasks=done.project_tasks,
+                 project_members=done.project_members, rejects=done.rejects)
+    return done.summary
