@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.text import is_blank, js_trim
 from deskflow.operators.numbering import assign_ticket_numbers, fan_out_notifications
 from deskflow.operators.people import role_names
+from deskflow.session import reliable_checkpoint
 from deskflow.vocab import PRIORITIES, STAFF_ROLES
 
 
@@ -120,8 +121,9 @@ def intake_tickets(t, commands: DataFrame, prefix: str = "TKT") -> IntakeResult:
     )
     numbers = assign_ticket_numbers(t["tickets"], ok.select("seq", "ts"), prefix)
     with_ids = _next_ids(t["tickets"], ok)
-    new = with_ids.join(numbers.select("seq", "ticket_number"), "seq", "inner").withColumn(
-        "status", F.lit("New")).withColumn("created_at", F.col("ts"))
+    # All results below read this one copy.
+    new = reliable_checkpoint(with_ids.join(numbers.select("seq", "ticket_number"), "seq", "inner").withColumn(
+        "status", F.lit("New")).withColumn("created_at", F.col("ts")))
     view = new.select("seq", "id", "ticket_number", "title", "description", "category_id", "department_id",
                       "requester_id", "priority", "status", "due_date", "created_at")
     ticket_rows = new.select(
@@ -164,7 +166,7 @@ def claim_tickets(t, commands: DataFrame) -> ClaimResult:
     j = j.join(winners, "ticket_id", "left")
     outcome = (F.when(~F.col("__valid"), "rejected")
                .when(F.col("seq") == F.col("__win_seq"), "won").otherwise("lost"))
-    j = j.withColumn("outcome", outcome)
+    j = reliable_checkpoint(j.select("seq", "ticket_id", "actor_id", "ts", outcome.alias("outcome")))
     won = F.col("outcome") == "won"
     result = j.select(
         "seq", "ticket_id", "actor_id", "outcome",
@@ -219,14 +221,16 @@ class RequesterUpdateResult:
 def apply_requester_updates(t, commands: DataFrame) -> RequesterUpdateResult:
     """A requester may set their own ticket to Closed or Open from any status.
 
-    Closing overwrites ``closed_at``; ``updated_at`` always moves.
+    Closing overwrites ``closed_at``; ``updated_at`` always moves.  Users
+    whose role doesn't exist can't sign in, so they are refused.
     """
     ups = _with_actor(distinct_commands(commands, "update"), t).filter(
         F.col("actor_active") & ~F.col("actor_is_staff"))
     tickets = t["tickets"].select(F.col("id").alias("ticket_id"), "requester_id", "closed_at")
     j = ups.join(tickets, "ticket_id", "left")
     status = _payload("status")
-    reason = (F.when(F.col("requester_id").isNull(), "unknown ticket")
+    reason = (F.when(F.col("actor_role").isNull(), "unknown role")
+              .when(F.col("requester_id").isNull(), "unknown ticket")
               .when(F.col("requester_id") != F.col("actor_id"), "not the requester")
               .when(~status.isin("Closed", "Open") | status.isNull(), "invalid status"))
     j = j.withColumn("reason", reason).withColumn("new_status", status)
@@ -250,8 +254,8 @@ def apply_requester_updates(t, commands: DataFrame) -> RequesterUpdateResult:
 
 APPLY_REQUESTER_UPDATES_SQL = """
 WITH c AS (SELECT DISTINCT ON (seq) * FROM ticket_commands WHERE kind = 'update'),
-a AS (SELECT u.id FROM users u LEFT JOIN roles r ON r.id = u.role_id
-      WHERE u.is_active AND COALESCE(r.name IN ('admin','it_staff'), FALSE) = FALSE),
+a AS (SELECT u.id FROM users u JOIN roles r ON r.id = u.role_id
+      WHERE u.is_active AND r.name NOT IN ('admin','it_staff')),
 ok AS (SELECT c.seq, c.ts, c.ticket_id, c.payload.status AS st
        FROM c JOIN a ON a.id = c.actor_id JOIN tickets tk ON tk.id = c.ticket_id AND tk.requester_id = c.actor_id
        WHERE c.payload.status IN ('Closed','Open')),
@@ -282,11 +286,11 @@ def append_comments(t, commands: DataFrame) -> CommentResult:
     j = com.join(tickets, "ticket_id", "inner").filter(
         F.col("actor_active") & (F.col("actor_is_staff") | (F.col("requester_id") == F.col("actor_id")))
         & ~is_blank(_payload("body")))
-    rows = j.select(
+    rows = reliable_checkpoint(j.select(
         "seq", "ticket_id", F.col("actor_id").alias("user_id"), js_trim(_payload("body")).alias("body"),
         (F.coalesce(_payload("is_internal") == "1", F.lit(False)) & F.col("actor_is_staff")).alias("is_internal"),
         F.col("ts").alias("created_at"),
-    )
+    ))
     with_ids = _next_ids(t["ticket_comments"], rows)
     comment_rows = with_ids.select("id", "ticket_id", "user_id", "body", "is_internal", "created_at")
     ticket_updates = rows.groupBy("ticket_id").agg(F.max_by("created_at", "seq").alias("updated_at"))

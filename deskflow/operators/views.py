@@ -229,12 +229,13 @@ TASK_COMMENT_ITEM = T.StructType([
 
 
 def task_details(t, task_comments: DataFrame | None = None) -> DataFrame:
-    """Tasks with project, owner and assignee names, and their comments oldest first."""
+    """Tasks with project, owner and assignee names, and their comments oldest
+    first; comments by unknown authors drop out."""
     tasks = t["project_tasks"]
     spark = tasks.sparkSession
     tc = task_comments if task_comments is not None else spark.createDataFrame(
         [], EXTRA_SCHEMAS["project_task_comments"])
-    thread = tc.join(names(t, "user_id", "author_name"), "user_id", "left").groupBy("task_id").agg(
+    thread = tc.join(names(t, "user_id", "author_name"), "user_id").groupBy("task_id").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("created_at").alias("k1"), F.col("id").alias("k2"),
             F.struct(F.col("id").alias("comment_id"), "author_name", "comment", "created_at").alias("v"),
@@ -302,9 +303,14 @@ LEFT JOIN users o ON o.id = p.owner_id LEFT JOIN m ON m.project_id = p.id
 
 # With no task comment table every task has an empty comment list.
 TASK_DETAILS_SQL = """
+WITH c AS (
+  SELECT tc.task_id, COUNT(*) AS n,
+         list({'comment_id': tc.id, 'author_name': u.full_name, 'comment': tc.comment, 'created_at': tc.created_at}
+              ORDER BY tc.created_at, tc.id) AS comments
+  FROM project_task_comments tc JOIN users u ON u.id = tc.user_id GROUP BY tc.task_id)
 SELECT pt.id AS task_id, pt.project_id, p.name AS project_name, pt.title, pt.status, pt.due_date,
-       o.full_name AS owner_name, a.full_name AS assignee_name, CAST(0 AS BIGINT) AS comment_count,
-       CAST([] AS STRUCT(comment_id BIGINT, author_name VARCHAR, "comment" VARCHAR, created_at TIMESTAMP)[]) AS comments
-FROM project_tasks pt LEFT JOIN projects p ON p.id = pt.project_id
+       o.full_name AS owner_name, a.full_name AS assignee_name, CAST(COALESCE(c.n, 0) AS BIGINT) AS comment_count,
+       CASE WHEN c.comments IS NULL THEN [] ELSE c.comments END AS comments
+FROM project_tasks pt LEFT JOIN c ON c.task_id = pt.id LEFT JOIN projects p ON p.id = pt.project_id
 LEFT JOIN users o ON o.id = p.owner_id LEFT JOIN users a ON a.id = pt.assigned_to
 """

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.operators import audit, project_changes as pc, project_replay, replay, requests, ticket_changes as tc
+from deskflow.operators import audit, project_changes as pc, project_replay, replay, request_log, requests, ticket_changes as tc
 from deskflow.session import scratch_root
+from deskflow.sources import versions
 from deskflow.tables import read_tables
 
 
@@ -73,11 +74,13 @@ def mark_notifications_read(spark: SparkSession, root: str, out: str | None = No
     return marked
 
 
-def apply_staff_updates(spark: SparkSession, root: str) -> DataFrame:
+def apply_staff_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per staff update request: its outcome, the reason if it was
     refused, and the activity it logged."""
     t = read_tables(spark, root)
     done = replay.replay_tickets(t, tc.staff_commands(t, t["ticket_commands"]), kinds=("update",))
+    save_changes(spark, "staff-updates", out, tickets=done.tickets, new_ticket_activity_log=done.activity.drop("seq"),
+                 rejects=done.results.filter("outcome = 'rejected'"))
     logged = done.activity.groupBy("seq").agg(F.sort_array(F.collect_list(F.struct("action", "detail"))).alias("activity"))
     return done.results.join(logged, "seq", "left")
 
@@ -148,6 +151,16 @@ def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_trail(read_tables(spark, root), derive_audit_log(spark, root))
 
 
+def apply_request_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Applies the whole ticket request log and publishes the next version of
+    all tables that it changes in ``store``; returns the rows of each."""
+    t = read_tables(spark, root)
+    store = store or scratch_root(spark, "helpdesk")
+    done = request_log.apply_request_log(t, t["ticket_commands"])
+    versions.publish(spark, store, {**done.tables, "rejects": done.rejects})
+    return request_log.count_changes(t, versions.read_latest(spark, store), done.tables)
+
+
 def replay_project_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = read_tables(spark, root)
     done = project_replay.replay_project_commands(t, t["project_commands"])

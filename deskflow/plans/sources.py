@@ -16,8 +16,11 @@ from deskflow.tables import read_tables
 DEFAULT_STAMP = "2026-12-31_23-00-00"
 
 
-def load_helpdesk_tables(spark: SparkSession, root: str) -> DataFrame:
-    return loader.load_helpdesk_tables(spark, root).counts
+def load_helpdesk_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the typed tables and the quarantine to ``out``; returns the counts."""
+    loaded = loader.load_helpdesk_tables(spark, root)
+    loader.write_loaded(loaded, out or scratch_root(spark, "loaded"))
+    return loaded.counts
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:

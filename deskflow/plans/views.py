@@ -73,7 +73,8 @@ def project_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def task_details(spark: SparkSession, root: str) -> DataFrame:
-    return views.task_details(read_tables(spark, root))
+    t = read_tables(spark, root)
+    return views.task_details(t, t["project_task_comments"])
 
 
 def recent_tickets(spark: SparkSession, root: str) -> DataFrame:
