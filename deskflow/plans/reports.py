@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskflow.operators import reports as r
+from deskflow.operators import reports as r, service_levels
 from deskflow.tables import read_tables
 
 
@@ -90,3 +90,19 @@ def project_progress(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_project_progress(spark: SparkSession, root: str) -> DataFrame:
     return r.stale_project_progress(read_tables(spark, root))
+
+
+def ticket_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return service_levels.ticket_status_history(read_tables(spark, root)["ticket_activity_log"])
+
+
+def first_response_times(spark: SparkSession, root: str) -> DataFrame:
+    return service_levels.first_response_times(read_tables(spark, root))
+
+
+def sla_compliance(spark: SparkSession, root: str) -> DataFrame:
+    return service_levels.sla_compliance(read_tables(spark, root))
+
+
+def ticket_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return service_levels.ticket_backlog(read_tables(spark, root))

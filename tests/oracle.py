@@ -8,12 +8,13 @@ from collections import Counter
 
 import duckdb
 
+from deskflow.schema import EXTRA_SCHEMAS
 from deskflow.tables import TABLE_NAMES
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *EXTRA_SCHEMAS):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
