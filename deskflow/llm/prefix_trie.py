@@ -136,9 +136,9 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
         A spliced node's heir took over what lies between the two and above."""
         source = judged.withColumn("source", F.when(F.col("fate") == "kept", F.col("node")).when(F.col("fate") == "spliced", F.col("heir")))
         later = known.select(F.col("node").alias("source"), *[F.col(c).alias(f"{c}_later") for c in [*TOTALS, *above]])
-        return source.join(later, "source", "left").select("node", *above, *[
+        return written_copy(source.join(later, "source", "left").select("node", *above, *[
             F.when(F.col("fate") == "raked", F.col(c)).when(F.col("fate") == "kept", F.col(f"{c}_later"))
-            .otherwise(F.col(f"{c}_later") + F.col(f"{c}_above_later") - F.col(f"{c}_above")).alias(c) for c in TOTALS])
+            .otherwise(F.col(f"{c}_later") + F.col(f"{c}_above_later") - F.col(f"{c}_above")).alias(c) for c in TOTALS]), "trie-totals")
 
     totals = reduce(expand, reversed(rounds[:-1]), rounds[-1].select("node", *above, *TOTALS))
     return totals.select("node", F.col("leaves").alias("n_leaves"), F.col("saved").alias("saved_tokens"))
