@@ -57,9 +57,9 @@ def notification_inbox(t, k: int = 60) -> DataFrame:
     staff = staff_users(t).select(F.col("id").alias("user_id"))
     tickets = t["tickets"].select(F.col("id").alias("ticket_id"), "ticket_number", "title", "status",
                                   "assigned_to")
-    notes = t["notifications"].join(staff, "user_id", "left_semi").join(tickets, "ticket_id", "inner")
+    notes = t["notifications"].join(staff, "user_id", "left_semi").join(tickets, "ticket_id", "left_semi")
     top = top_k_per_group(notes, ["user_id"], [F.col("created_at").desc(), F.col("id").desc()], k)
-    out = top.join(names(t, "assigned_to", "assignee_name"), "assigned_to", "left")
+    out = top.join(tickets, "ticket_id").join(names(t, "assigned_to", "assignee_name"), "assigned_to", "left")
     return out.select("user_id", F.col("pos").cast("int"), F.col("id").alias("notification_id"), "ticket_id",
                       "ticket_number", "title", "status", "assignee_name", "is_read", "created_at")
 
