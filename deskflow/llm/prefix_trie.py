@@ -99,6 +99,7 @@ def _contract(tree: DataFrame) -> DataFrame:
         *[F.sum(F.when(raked, F.col(c) + F.col(f"{c}_above"))).alias(f"{c}_gain") for c in TOTALS])
     left = tree.join(gains, "node", "left").withColumn("leaf", raked).withColumn("kids", F.col("kids") - F.coalesce("gone", F.lit(0)))
     left = left.withColumns({c: F.col(c) + F.coalesce(f"{c}_gain", F.lit(0)) for c in TOTALS}).select(*tree.columns, "leaf", "heir")
+    left = written_copy(left, "trie-raked")  # read four times below
     # Of a chain, the nodes go whose depth has fewer factors of two than their neighbours': half of it at once.
     unary = left.filter("kids = 1 AND NOT leaf AND parent IS NOT NULL").select(
         "node", "heir", F.struct(F.col("depth").bitwiseAND(-F.col("depth")), F.xxhash64("node"), "node").alias("rank"))
