@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -241,6 +242,23 @@ def test_replay_matches_sequential_model_on_odd_rows(spark):
     assert details[5] == "Status -> Open (by requester)"
 
 
+def test_stretches_of_one_ticket_replay_side_by_side(spark):
+    """Made-up requests, nearly all on one ticket: short stretches give what one long stretch gives."""
+    t, pick = _odd_fixture(spark), random.Random(5)
+    sent = [{"status": "Resolved"}, {"status": "Resolved", "resolution_notes": "n"}, {"status": "Closed"}, {"status": "Open"}, {"assigned_to": ""},
+            {"assigned_to": "3"}, {"priority": "High"}, {"priority": "Low"}, {"due_date": "2026-03-01"}, {"due_date": ""}, {"resolution_notes": "late"},
+            {"category_id": "1"}, {"category_id": ""}, {}]
+    rows = [(seq, pick.choice([1, 2, 2, 3, 4]), pick.choice(["claim", "update", "update", "update", "comment"]), pick.choice([10] * 8 + [11, 99]),
+             {**pick.choice(sent), "body": f"b{seq}"}) for seq in range(1, 400)]
+    fields = SCHEMAS["ticket_commands"]["payload"].dataType.names
+    log = spark.createDataFrame([(seq, dt.datetime(2026, 1, 1) + dt.timedelta(minutes=seq), actor, None, kind, ticket, tuple(asked.get(f) for f in fields))
+                                 for seq, actor, kind, ticket, asked in rows], SCHEMAS["ticket_commands"]).repartition(3)
+    whole, parts = replay.replay_tickets(t, log), replay.replay_tickets(t, log, stretch=9)
+    for name in ("tickets", "activity", "results", "audit", "reads"):
+        want, got = (sorted(map(repr, getattr(done, name).collect())) for done in (whole, parts))
+        assert got == want, name
+
+
 def test_replay_on_sample_equals_model(spark, sf001):
     t = read_tables(spark, sf001)
     res = replay.replay_tickets(t, t["ticket_commands"])
