@@ -91,8 +91,8 @@ class IntakeResult:
     notifications: DataFrame    # user_id, ticket_id, message, is_read, created_at
 
 
-def intake_tickets(t, commands: DataFrame, prefix: str = "TKT") -> IntakeResult:
-    """Turn submit requests into numbered tickets.
+def judged_submissions(t, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fields of accepted submit requests, and ``seq, actor_id, reason`` of the rejected ones.
 
     Rejected: actor not an active user, title or description absent or
     blank.  A whitespace-only title passes and is stored trimmed (empty).
@@ -119,6 +119,12 @@ def intake_tickets(t, commands: DataFrame, prefix: str = "TKT") -> IntakeResult:
         F.when(_payload("priority").isin(*PRIORITIES), _payload("priority")).otherwise("Medium").alias("priority"),
         _blank_to_null(_payload("due_date")).try_cast("date").alias("due_date"),
     )
+    return ok, rejects
+
+
+def intake_tickets(t, commands: DataFrame, prefix: str = "TKT") -> IntakeResult:
+    """Turn the accepted submit requests into numbered tickets."""
+    ok, rejects = judged_submissions(t, commands)
     numbers = assign_ticket_numbers(t["tickets"], ok.select("seq", "ts"), prefix)
     with_ids = _next_ids(t["tickets"], ok)
     # All results below read this one copy.

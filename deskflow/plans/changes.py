@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskflow.operators import audit, project_changes as pc, project_replay, replay, request_log, requests, ticket_changes as tc
 from deskflow.session import scratch_root
 from deskflow.sources import versions
-from deskflow.tables import read_tables
+from deskflow.tables import one_table, read_tables
 
 
 def save_changes(spark: SparkSession, job: str, out: str | None, **tables: DataFrame) -> str:
@@ -90,12 +90,7 @@ def replay_ticket_commands(spark: SparkSession, root: str) -> DataFrame:
     activity and refused request, told apart by ``record``."""
     t = read_tables(spark, root)
     done = replay.replay_tickets(t, t["ticket_commands"])
-    parts = {"ticket": done.tickets, "activity": done.activity, "reject": done.results.filter("outcome IN ('rejected', 'lost')")}
-    rows = [part.select(F.lit(name).alias("record"), F.struct(*part.columns).alias(name)) for name, part in parts.items()]
-    whole = rows[0]
-    for more in rows[1:]:
-        whole = whole.unionByName(more, allowMissingColumns=True)
-    return whole
+    return one_table(ticket=done.tickets, activity=done.activity, reject=done.results.filter("outcome IN ('rejected', 'lost')"))
 
 
 def create_projects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

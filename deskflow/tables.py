@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskflow.schema import EXTRA_SCHEMAS, SCHEMAS
 
@@ -61,5 +63,11 @@ class Tables(Mapping[str, DataFrame]):
         return Tables(self.spark, self.root, self.fmt, merged)
 
 
+def one_table(**parts: DataFrame) -> DataFrame:
+    """The rows of all ``parts`` in one table: ``record`` names a row's part, and the column of that name holds it."""
+    rows = [part.select(F.lit(name).alias("record"), F.struct(*part.columns).alias(name)) for name, part in parts.items()]
+    return reduce(lambda whole, more: whole.unionByName(more, allowMissingColumns=True), rows)
+
+
 def read_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
     return Tables(spark, root, fmt)
