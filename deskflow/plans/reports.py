@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskflow.operators import reports as r, service_levels
-from deskflow.tables import read_tables
+from deskflow.operators import presence, reports as r, service_levels, suggestions
+from deskflow.tables import read_table, read_tables
 
 
 def requester_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -106,3 +106,11 @@ def sla_compliance(spark: SparkSession, root: str) -> DataFrame:
 
 def ticket_backlog(spark: SparkSession, root: str) -> DataFrame:
     return service_levels.ticket_backlog(read_tables(spark, root))
+
+
+def concurrent_users(spark: SparkSession, root: str) -> DataFrame:
+    return presence.concurrent_users(read_table(spark, root, "sign_ins"))
+
+
+def suggest_resolutions(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.suggest_resolutions(read_table(spark, root, "tickets"))
