@@ -24,11 +24,12 @@ def _with_words(tickets: DataFrame) -> DataFrame:
 
 
 def _by_rare_word(sets: DataFrame, frequency: DataFrame) -> DataFrame:
-    """Each set of words once for each of its rarest, as many as make sure that similar sets meet."""
-    ranked = sets.select("words", F.explode("words").alias("word")).join(frequency, "word").groupBy("words").agg(
+    """Each set of words once for each of its ``rare`` ones, as many as make sure that similar sets meet."""
+    ranked = sets.select("*", F.explode("words").alias("word")).join(frequency, "word").groupBy(*sets.columns).agg(
         F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
     enough = F.size("words") - F.ceil(F.size("words") * ALIKE).cast("int") + 1
-    return ranked.select("words", F.explode(F.slice("ranked", F.lit(1), enough)).alias("rare")).select("words", "rare.word")
+    rarest = ranked.withColumn("rare", F.slice("ranked", F.lit(1), enough).word).drop("ranked")
+    return rarest.withColumn("word", F.explode("rare"))
 
 
 def suggest_resolutions(tickets: DataFrame) -> DataFrame:
@@ -42,16 +43,20 @@ def suggest_resolutions(tickets: DataFrame) -> DataFrame:
     newest = [F.desc_nulls_last("resolved_at"), F.desc("solved_id")]
     solved = _with_words(tickets.filter(F.col("status").isin("Resolved", "Closed") & F.col("resolution_notes").rlike(r"(?U)\S"))).select(
         F.col("id").alias("solved_id"), "words", "resolved_at", "resolution_notes")
-    best = top_k_per_group(solved, ["words"], newest, SUGGESTED, "place").drop("place")
+    best = top_k_per_group(solved.drop("resolution_notes"), ["words"], newest, SUGGESTED, "place").groupBy("words").agg(
+        F.collect_list(F.struct("solved_id", "resolved_at")).alias("best"))
 
-    asked, known = waiting.select("words").distinct(), solved.select("words").distinct()
-    frequency = asked.union(known).distinct().select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    pairs = _by_rare_word(asked, frequency).withColumnRenamed("words", "asked").join(_by_rare_word(known, frequency), "word").filter(
-        F.least(F.size("asked"), F.size("words")) >= ALIKE * F.greatest(F.size("asked"), F.size("words"))).select("asked", "words").distinct()
+    asked = waiting.select("words").distinct()
+    frequency = asked.union(best.select("words")).distinct().select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    pairs = _by_rare_word(asked, frequency).select("word", F.col("words").alias("asked"), F.col("rare").alias("asked_rare")).join(
+        _by_rare_word(best, frequency), "word")
+    # Two sets may meet at several rare words; the first of those counts.
+    once = pairs.filter(F.array_intersect("asked_rare", "rare")[0] == F.col("word"))
     shared = F.size(F.array_intersect("asked", "words"))
-    alike = pairs.withColumn("similarity", shared / (F.size("asked") + F.size("words") - shared)).filter(F.col("similarity") >= ALIKE)
-    suggested = top_k_per_group(alike.join(best, "words").drop("words"), ["asked"], [F.desc("similarity"), *newest], SUGGESTED)
-    return waiting.join(suggested, F.col("words") == F.col("asked")).select("ticket_id", "pos", "solved_id", "similarity", "resolution_notes")
+    alike = once.withColumn("similarity", shared / (F.size("asked") + F.size("words") - shared)).filter(F.col("similarity") >= ALIKE)
+    suggested = top_k_per_group(alike.select("asked", "similarity", F.inline("best")), ["asked"], [F.desc("similarity"), *newest], SUGGESTED)
+    return waiting.join(suggested, F.col("words") == F.col("asked")).join(solved.select("solved_id", "resolution_notes"), "solved_id").select(
+        "ticket_id", "pos", "solved_id", "similarity", "resolution_notes")
 
 
 SUGGEST_RESOLUTIONS_SQL = r"""
