@@ -111,7 +111,7 @@ def list_tickets(t, k: int = 500, mine: bool = False, status: str | None = None,
             department_names(t), "department_id", "left")
         shared = add_names_to_few(t, add_names_to_few(t, shared, "requester_id", "requester_name"),
                                   "assigned_to", "assignee_name")
-        parts.append(pair_all(shared.select(*cols[1:]), staff))
+        parts.append(pair_all(staff, shared.select(*cols[1:])))
     rows = parts[0].select(*cols).unionByName(parts[1].select(*cols))
     return rows.withColumn("pos", F.col("pos").cast("int"))
 

@@ -88,6 +88,12 @@ def test_pair_all_gives_every_pair_once(spark):
     assert sorted(got) == [(t, u) for t in range(40) for u in range(12) if u != t % 5]
 
 
+def test_pair_all_spreads_small_sides_over_many_tasks(spark):
+    rows, every = spark.range(3000).withColumnRenamed("id", "ticket_id"), spark.range(40).withColumnRenamed("id", "user_id")
+    sizes = [r["count"] for r in pair_all(rows, every).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 * 40 and max(sizes) < sum(sizes) / 4
+
+
 def test_rank_by_unique_key_matches_row_number(spark):
     from deskflow.functions.ordering import rank_by_unique_key
 
