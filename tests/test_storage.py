@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from deskflow.plans.changes import save_changes
 from deskflow.streaming.feeds import run_to_sink
 
 
@@ -18,6 +19,11 @@ def plain(spark, tmp_path_factory):
     return folder
 
 
+def test_saved_changes_store_repeated_users_once(spark, plain, tmp_path):
+    save_changes(spark, "test", str(tmp_path), new_notifications=spark.read.parquet(str(plain)).coalesce(1))
+    assert _bytes(tmp_path) < _bytes(plain) / 2
+
+
 def test_streams_store_repeated_users_in_less_room(spark, plain, tmp_path):
     rows = spark.readStream.schema("user_id bigint, ticket_id bigint").parquet(str(plain))
     run_to_sink(rows.coalesce(1), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
