@@ -175,6 +175,17 @@ class _Levels:
         return self.levels[0] if self.levels else np.zeros(0, kind)
 
 
+def _packed(array: np.ndarray) -> bytes:
+    """First bytes of all records, then all second bytes and so on: high bytes of ids and places
+    and, in sorted arrays, of hashes are mostly equal, so this way the shuffle compresses them."""
+    return array.view(np.uint8).reshape(len(array), array.itemsize).T.tobytes()
+
+
+def _unpacked(data: pa.Buffer, kind: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _dealt(suffixes: list[np.ndarray], parts: int, kind: np.dtype) -> pa.RecordBatch:
     """A batch's suffix array cut into ``parts`` by how suffixes begin, with its own matches beside."""
     own = _Levels()
@@ -184,7 +195,7 @@ def _dealt(suffixes: list[np.ndarray], parts: int, kind: np.dtype) -> pa.RecordB
     found = _joined(np.concatenate(own.found))
     shares = np.linspace(0, len(found), parts + 1).astype(int)
     return pa.RecordBatch.from_arrays([
-        pa.array(np.arange(parts, dtype=np.int32)), pa.array([array[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
+        pa.array(np.arange(parts, dtype=np.int32)), pa.array([_packed(array[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
         pa.array([found[a:b].tobytes() for a, b in zip(shares, shares[1:])], pa.binary())], ["part", "suffixes", "found"])
 
 
@@ -225,7 +236,7 @@ def _match(kind: np.dtype) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         levels = _Levels()
         for batch in batches:
             for suffixes, found in zip(batch["suffixes"], batch["found"]):
-                levels.add(np.frombuffer(suffixes.as_buffer(), kind))
+                levels.add(_unpacked(suffixes.as_buffer(), kind))
                 levels.found.append(np.frombuffer(found.as_buffer(), SPAN))
         rest = levels.finish(kind)
         if levels.found:
@@ -302,16 +313,16 @@ def _with_places(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, removed, kept``: the spans of bytes that repeat earlier text,
     and the other bytes of every document in order."""
-    rows = _with_places(docs)
-    texts = rows.select("doc", "text")
-    matches = reliable_checkpoint(_family(texts, _all_runs, RUN))
+    # No number is null. Both joins below ask for the same columns and the same filter, so that one shuffle of the texts serves both.
+    rows = _with_places(docs).filter("doc IS NOT NULL")
+    matches = reliable_checkpoint(_family(rows.select("doc", "text"), _all_runs, RUN))
 
     def listed(places: DataFrame) -> DataFrame:
         return places.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("places"))
 
-    single = _family(texts.join(listed(matches.filter("unsure")), "doc"), _listed_stretches, STRETCH)
+    single = _family(rows.join(listed(matches.filter("unsure")), "doc"), _listed_stretches, STRETCH)
     removed = listed(matches.filter("NOT unsure").unionByName(single))
-    return rows.join(removed, "doc", "left").select("doc_id", "text", "places").mapInArrow(
+    return rows.join(removed, "doc", "left").mapInArrow(
         _cut, rows.select("doc_id").schema.simpleString()[7:-1].replace(":", " ", 1)
         + ", removed array<struct<start:bigint,stop:bigint>>, kept binary")
 

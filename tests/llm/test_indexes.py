@@ -3,6 +3,9 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from deskflow.llm import manifest, prefix_trie, repeats
 
 DOCS = "doc_id bigint, source string, lang string, n_chars int, text string, doc string, part int"
@@ -40,6 +43,34 @@ def test_repeats_equal_every_stretch_tried(spark):
     assert [bytes(r.kept) for r in sorted(got)] == plain_repeats(texts)
 
 
+def test_repeats_shuffle_the_texts_once(spark):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh ", k=300))
+    texts = ["".join(rng.choices("ijklmnop ", k=200)) + passage[i:i + 150] for i in range(100)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+        assert [bytes(r.kept) for r in sorted(cut.collect())] == plain_repeats(texts)
+        assert "ReusedExchange" in cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_stored_suffixes_compress():
+    rng = np.random.default_rng(9)
+    runs = np.zeros(20000, repeats.RUN)
+    for name in ("more", "text", "left", "right"):
+        runs[name] = rng.integers(0, np.iinfo(runs[name].dtype).max, len(runs), runs[name].dtype)
+    runs["doc"], runs["start"] = rng.integers(0, 200000, len(runs)), rng.integers(0, 3000, len(runs))
+    runs.sort(order="text")
+    batch = repeats._dealt([runs], 2, repeats.RUN)
+    stored = [part.as_buffer() for part in batch["suffixes"]]
+    assert sum(pa.compress(part, "lz4").size for part in stored) < 0.85 * runs.nbytes
+    back = np.concatenate([repeats._unpacked(part, repeats.RUN) for part in stored])
+    assert np.array_equal(np.sort(back, order="text"), runs)
+
+
 def test_repeats_in_a_text_longer_than_a_block(spark):
     rng = random.Random(6)
     whole = "".join(rng.choices("abcdefgh ", k=repeats.BLOCK + 5000))
